@@ -67,7 +67,7 @@ def utc_text(ts: Column | str, with_time: bool = True) -> Column:
     clock = F.format_string(
         "%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60
     )
-    return F.concat_ws(" ", day, clock)
+    return F.when(_col(ts).isNotNull(), F.concat_ws(" ", day, clock))
 
 
 def local_minute_of_day(ts: Column | str, tz: str) -> Column:

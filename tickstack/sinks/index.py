@@ -143,8 +143,8 @@ class FolderTransport:
 def read_requests(spark, path: str) -> DataFrame:
     """Reads the bodies a ``FolderTransport`` stored: one row per document with its request
     file, action, document and request size in bytes."""
-    bodies = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_name").alias("request"), "value"
+    bodies = spark.read.format("binaryFile").load(path).select(
+        F.element_at(F.split("path", "/"), -1).alias("request"), F.col("content").cast("string").alias("value")
     )
     lines = bodies.select(
         "request",
