@@ -26,37 +26,47 @@ def with_session_minute(trades: DataFrame, market: Market = DEFAULT_MARKET) -> D
 
 
 def with_prev_price_change(
-    trades: DataFrame, partition: Sequence[str] = POLL, order: str = "seq"
+    trades: DataFrame, partition: Sequence[str] = POLL, order: str = "seq", tiebreak: Sequence[str] = ()
 ) -> DataFrame:
     """Adds ``prevPriceChange``: price minus the previous row's price in ``order`` within
-    ``partition``; 0.0 for the first row or when either price is null.  A poll is one vendor
-    page, so each window partition is bounded by the page size."""
-    w = Window.partitionBy(*partition).orderBy(order)
-    return trades.withColumn(
-        "prevPriceChange", F.coalesce(F.col("price") - F.lag("price").over(w), F.lit(0.0))
+    ``partition``; 0.0 for the first row or when either price is null.  Also adds ``_repeat``,
+    true for a row whose previous row has the same ``order`` value (a landed copy), so thinning
+    keeps the first copy.  ``tiebreak`` columns (ascending, nulls first) order rows that share
+    an ``order`` value.  A poll is one vendor page, so each window partition is bounded by the
+    page size."""
+    w = Window.partitionBy(*partition).orderBy(order, *tiebreak)
+    return trades.withColumns(
+        {
+            "prevPriceChange": F.coalesce(F.col("price") - F.lag("price").over(w), F.lit(0.0)),
+            "_repeat": F.coalesce(F.lag(order).over(w) == F.col(order), F.lit(False)),
+        }
     )
 
 
 def first_per_minute(
-    trades: DataFrame, partition: Sequence[str] = POLL, order: str = "seq"
+    trades: DataFrame, partition: Sequence[str] = POLL, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """Keeps the lowest-``order`` row of each ``partition`` and ``total_minutes`` (a null
+    """Keeps the least row in ``order`` of each ``partition`` and ``total_minutes`` (a null
     minute is one group of its own).  When the input is already partitioned by ``partition``,
     as after ``with_prev_price_change``, this adds no shuffle."""
-    return keep_least(trades, [*partition, "total_minutes"], [order])
+    return keep_least(trades, [*partition, "total_minutes"], list(order))
 
 
 def minute_ticks(
-    trades: DataFrame, partition: Sequence[str] = POLL, market: Market = DEFAULT_MARKET
+    trades: DataFrame,
+    partition: Sequence[str] = POLL,
+    market: Market = DEFAULT_MARKET,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """The minute-tick records of landed trades: scale prices, take each price move against
     the previous raw trade (before thinning), add minute offsets, keep the first trade of each
-    minute."""
+    minute.  ``tiebreak`` orders rows that share a ``seq``."""
     return (
         trades.transform(with_scaled_price, market)
-        .transform(with_prev_price_change, partition)
+        .transform(with_prev_price_change, partition, "seq", tiebreak)
         .transform(with_session_minute, market)
-        .transform(first_per_minute, partition)
+        .transform(first_per_minute, partition, ("seq", "_repeat"))
+        .drop("_repeat")
     )
 
 

@@ -6,9 +6,10 @@ WITH t AS (
                 THEN TRY_CAST(substr(time, 1, 2) AS INTEGER) * 60 + TRY_CAST(substr(time, 4, 2) AS INTEGER) - 555 END AS total_minutes
     FROM trades
 ), moved AS (
-    SELECT *, coalesce(price - lag(price) OVER (PARTITION BY ticker, trade_date, poll_id ORDER BY seq), 0.0) AS prevPriceChange
+    SELECT *, coalesce(price - lag(price) OVER (PARTITION BY ticker, trade_date, poll_id ORDER BY seq), 0.0) AS prevPriceChange,
+           coalesce(lag(seq) OVER (PARTITION BY ticker, trade_date, poll_id ORDER BY seq) = seq, false) AS repeat
     FROM t
 )
 SELECT seq, poll_id, trade_date, ticker, time, price, volume, match_type, id, total_minutes, prevPriceChange
-FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, total_minutes ORDER BY seq) AS rn FROM moved)
+FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, total_minutes ORDER BY seq, repeat) AS rn FROM moved)
 WHERE rn = 1
