@@ -87,8 +87,12 @@ def tick_event_time(kafka_ts: Column | str, time: Column | str, market: Market =
     return stitch_local_time(local_date(kafka_ts, market.exchange_tz), time, market.exchange_tz)
 
 
+# Exactly the texts a strict HH:mm:ss parse accepts: two-digit hour 00-23, minute and second 00-59.
+_TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
 def _time_of_day_valid(time: Column | str) -> Column:
-    return parse_wall_clock(F.concat(F.lit("1970-01-01 "), _col(time)), BAR_TIME_FORMAT, "UTC").isNotNull()
+    return F.coalesce(_col(time).rlike(_TIME_OF_DAY), F.lit(False))
 
 
 def _hour(time: Column | str) -> Column:
@@ -122,6 +126,14 @@ def in_trading_session(day: Column | str, time: Column | str, market: Market = D
     return F.when(_time_of_day_valid(time), (F.weekday(_col(day)) <= 4) & _in_sessions(hhmm, market))
 
 
+def tick_in_session(kafka_ts: Column | str, time: Column | str, market: Market = DEFAULT_MARKET) -> Column:
+    """Session test of a dateless tick's event time on the exchange clock: the exchange date of
+    its arrival and its HH:mm:ss time.  Equal to testing ``tick_event_time`` with
+    ``instant_in_session`` in a zone without daylight-saving gaps, without parsing the time
+    again."""
+    return in_trading_session(local_date(kafka_ts, market.exchange_tz), time, market)
+
+
 def instant_in_session(ts: Column | str, market: Market = DEFAULT_MARKET) -> Column:
     """The same session test for an instant, read on the exchange wall clock."""
     minute = local_minute_of_day(ts, market.exchange_tz)

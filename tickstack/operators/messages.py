@@ -30,14 +30,17 @@ def flatten_messages(messages: DataFrame, record: T.StructType, with_position: b
     ``pos``, the record's 0-based place in its payload."""
     parsed = decode_envelope(messages).withColumn("_r", parse_records("text", record))
     names = record.fieldNames()
+    # The outer explode keeps Spark from inferring a non-empty-array filter, which would parse
+    # every payload a second time; null elements are already all-null records, so a null
+    # element here only marks a payload that yields nothing.
     if with_position:
-        rows = parsed.select("partition", "offset", "kafka_ts", F.posexplode("_r").alias("pos", "_e"))
-        return rows.select(
+        rows = parsed.select("partition", "offset", "kafka_ts", F.posexplode_outer("_r").alias("pos", "_e"))
+        return rows.filter(F.col("_e").isNotNull()).select(
             "partition", "offset", F.col("pos").cast("int").alias("pos"),
             *[F.col("_e")[n].alias(n) for n in names], "kafka_ts",
         )
-    rows = parsed.select("kafka_ts", F.explode("_r").alias("_e"))
-    return rows.select(*[F.col("_e")[n].alias(n) for n in names], "kafka_ts")
+    rows = parsed.select("kafka_ts", F.explode_outer("_r").alias("_e"))
+    return rows.filter(F.col("_e").isNotNull()).select(*[F.col("_e")[n].alias(n) for n in names], "kafka_ts")
 
 
 def payload_audit(messages: DataFrame, record: T.StructType, source: str) -> DataFrame:

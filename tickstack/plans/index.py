@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstack.market import DEFAULT_MARKET, Market
+from tickstack.operators.partitioning import spread
 from tickstack.plans.bars import weekly_ranking
 from tickstack.plans.defaults import AS_OF
 from tickstack.plans.ticks import realtime_rows
@@ -31,7 +32,7 @@ def index_bulk_writer(
     run = run_dir(spark, "index_bulk_writer")
     jobs = {
         market.historical_index: index_actions(weekly_ranking(spark, data_dir, as_of, market), market.historical_index, id_cols=["ticker", "time"]),
-        market.realtime_index: index_actions(realtime_rows(read_table(spark, data_dir, "tick_messages"), market), market.realtime_index),
+        market.realtime_index: index_actions(realtime_rows(spread(read_table(spark, data_dir, "tick_messages")), market), market.realtime_index),
     }
     out = None
     for index, actions in jobs.items():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.operators.messages import flatten_messages, payload_audit
+from tickstack.operators.partitioning import spread
 from tickstack.plans.bars import rank_last_week
 from tickstack.plans.defaults import AS_OF
 from tickstack.schemas import BAR_RECORD, TICK_RECORD
@@ -15,18 +16,18 @@ from tickstack.sources.tables import read_table
 
 def flatten_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily-bar message as typed bar records keyed by message position."""
-    return flatten_messages(read_table(spark, data_dir, "bar_messages"), BAR_RECORD, with_position=True)
+    return flatten_messages(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD, with_position=True)
 
 
 def flatten_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute-tick message as typed tick records keyed by message position."""
-    return flatten_messages(read_table(spark, data_dir, "tick_messages"), TICK_RECORD, with_position=True)
+    return flatten_messages(spread(read_table(spark, data_dir, "tick_messages")), TICK_RECORD, with_position=True)
 
 
 def message_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message of both topics: records yielded, all-null records, and validity."""
-    bars = payload_audit(read_table(spark, data_dir, "bar_messages"), BAR_RECORD, "bar_messages")
-    ticks = payload_audit(read_table(spark, data_dir, "tick_messages"), TICK_RECORD, "tick_messages")
+    bars = payload_audit(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD, "bar_messages")
+    ticks = payload_audit(spread(read_table(spark, data_dir, "tick_messages")), TICK_RECORD, "tick_messages")
     return bars.unionByName(ticks)
 
 
@@ -38,16 +39,16 @@ def quarantine(messages: DataFrame, audit: DataFrame) -> DataFrame:
 
 def latest_bar_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest daily-bar message as a snapshot of its records."""
-    return latest_snapshot(read_table(spark, data_dir, "bar_messages"), BAR_RECORD)
+    return latest_snapshot(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD)
 
 
 def latest_tick_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest minute-tick message as a snapshot of its records."""
-    return latest_snapshot(read_table(spark, data_dir, "tick_messages"), TICK_RECORD)
+    return latest_snapshot(spread(read_table(spark, data_dir, "tick_messages")), TICK_RECORD)
 
 
 def ranking_from_topic(spark: SparkSession, data_dir: str, as_of: str = AS_OF, market: Market = DEFAULT_MARKET) -> DataFrame:
     """End to end over the daily topic: flatten every bar message into archive rows and rank
     last week's deduplicated bars per day."""
-    rows = flatten_messages(read_table(spark, data_dir, "bar_messages"), BAR_RECORD)
+    rows = flatten_messages(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD)
     return rank_last_week(rows, as_of, market)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstack.functions.times import instant_in_session, local_date
+from tickstack.functions.times import local_date, tick_in_session
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.operators.dedup import keep_greatest
+from tickstack.operators.partitioning import spread
 from tickstack.plans.ticks import realtime_rows
 from tickstack.schemas import REALTIME_COLUMNS, TICK_RECORD
 from tickstack.sinks.index import BulkIndexWriter, FolderTransport, index_actions
@@ -38,7 +39,7 @@ def realtime_stream(messages: DataFrame, market: Market = DEFAULT_MARKET, sessio
     trading session on the exchange clock (off by default: no row is dropped)."""
     rows = realtime_rows(messages, market)
     if session_only:
-        rows = rows.filter(instant_in_session("event_time", market))
+        rows = rows.filter(tick_in_session("kafka_ts", "time", market))
     return rows.select(*REALTIME_COLUMNS)
 
 
@@ -58,9 +59,15 @@ def start_realtime(
     session_only: bool = False,
     market: Market = DEFAULT_MARKET,
 ) -> StreamingQuery:
-    """Runs the real-time stream with every sink fed from one ``foreachBatch``."""
-    rows = realtime_stream(messages, market, session_only)
-    writer = rows.writeStream.foreachBatch(fan_out(sinks)).option("checkpointLocation", checkpoint)
+    """Runs the real-time stream with every sink fed from one ``foreachBatch``: each
+    micro-batch of messages is spread over the cores, parsed once, persisted and handed to
+    every sink."""
+    feed = fan_out(sinks)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        feed(realtime_stream(spread(batch), market, session_only), batch_id)
+
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
@@ -123,9 +130,13 @@ def realtime_tick_index(spark: SparkSession, data_dir: str, market: Market = DEF
     """Streams the whole tick topic into the real-time index with stable document ids, so
     repeated ticks from overlapping polls collapse, and returns the index's final state."""
     run = run_dir(spark, "realtime_tick_index")
-    rows = keyed_tick_rows(stream_table(spark, data_dir, "tick_messages"), market)
-    sink = upsert_sink(f"{run}/index_rows", BulkIndexWriter(FolderTransport(f"{run}/index")), market.realtime_index)
-    query = rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{run}/checkpoint")
+    upsert = upsert_sink(f"{run}/index_rows", BulkIndexWriter(FolderTransport(f"{run}/index")), market.realtime_index)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert(keyed_tick_rows(spread(batch), market), batch_id)
+
+    messages = stream_table(spark, data_dir, "tick_messages")
+    query = messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint")
     await_done(with_trigger(query, None).start())
     return read_index_state(spark, f"{run}/index_rows").select(*REALTIME_COLUMNS, "local_date")
 
