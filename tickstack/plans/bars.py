@@ -105,6 +105,7 @@ def symbol_week_bars(spark: SparkSession, data_dir: str, symbol: str = SAMPLE_SY
 
 
 def clean_bars(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The archive after cleaning: last week's deduplicated bars (the weekly ranking)."""
     return weekly_ranking(spark, data_dir, as_of)
 
 
