@@ -32,6 +32,20 @@ def parse_records(text: Column | str, record: T.StructType) -> Column:
     return F.transform(arr, lambda x: F.struct(*[x[n].alias(n) for n in names]))
 
 
+def parse_bar_payload(text: Column | str) -> Column:
+    """Daily-bar records of a message text (see ``parse_records``)."""
+    from tickstack.schemas import BAR_RECORD
+
+    return parse_records(text, BAR_RECORD)
+
+
+def parse_tick_payload(text: Column | str) -> Column:
+    """Minute-tick records of a message text (see ``parse_records``)."""
+    from tickstack.schemas import TICK_RECORD
+
+    return parse_records(text, TICK_RECORD)
+
+
 def all_fields_null(rec: Column, record: T.StructType) -> Column:
     cond = F.lit(True)
     for n in record.fieldNames():

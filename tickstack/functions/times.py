@@ -43,6 +43,24 @@ def quote_instant(time: Column | str = "time") -> Column:
     )
 
 
+def format_bar_time(time: Column | str = "time") -> Column:
+    """A vendor bar time (yyyy-MM-dd or yyyy-MM-dd HH:mm:ss) normalised to yyyy-MM-dd HH:mm:ss;
+    null when it is null or in any other layout."""
+    return utc_text(quote_instant(time))
+
+
+def format_tick_time(time: Column | str = "time") -> Column:
+    """A vendor trade time reduced to HH:mm:ss: the time of day of a yyyy-MM-dd HH:mm:ss text,
+    or an HH:mm:ss text itself; null otherwise."""
+    full = parse_wall_clock(time, BAR_TIME_FORMAT, "UTC")
+    return F.when(_time_of_day_valid(time), _col(time)).otherwise(F.substring(utc_text(full), 12, 8))
+
+
+def to_exchange_time(ts: Column | str, market: Market = DEFAULT_MARKET) -> Column:
+    """Exchange wall clock of instant ``ts`` as a timestamp without time zone."""
+    return F.timestamp_micros(local_micros(ts, market.exchange_tz)).cast("timestamp_ntz")
+
+
 def local_micros(ts: Column | str, tz: str) -> Column:
     """Wall clock of instant ``ts`` in zone ``tz``, as microseconds since the epoch."""
     return F.unix_micros(F.from_utc_timestamp(_col(ts), tz))

@@ -11,6 +11,18 @@ from pyspark.sql import types as T
 from tickstack.functions.payloads import all_fields_null, parse_records, payload_text, records_json
 
 
+def tag_ticker(records: DataFrame, symbol: str | None = None, key: str = "key") -> DataFrame:
+    """Adds ``ticker`` to every record: the given ``symbol``, or else the message key decoded
+    as UTF-8."""
+    value = F.lit(symbol) if symbol is not None else payload_text(key)
+    return records.withColumn("ticker", value)
+
+
+def filter_ticker(df: DataFrame, symbol: str) -> DataFrame:
+    """Rows of one symbol (exact match)."""
+    return df.filter(F.col("ticker") == F.lit(symbol))
+
+
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Message text and arrival time: ``value`` as UTF-8 text, ``timestamp`` as ``kafka_ts``,
     keeping the message position (partition, offset)."""

@@ -18,6 +18,7 @@ from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.operators import dedup as dd
 from tickstack.operators import ranking as rk
 from tickstack.operators import reports as rp
+from tickstack.operators.messages import filter_ticker
 from tickstack.operators.universe import restrict_to_universe
 from tickstack.plans.defaults import AS_OF, PREVIEW_ROWS, REPORT_ROWS, SAMPLE_SYMBOL
 from tickstack.schemas import ARCHIVE, RANKING_COLUMNS
@@ -101,7 +102,7 @@ def weekly_ranking_backfill(spark: SparkSession, data_dir: str, market: Market =
 
 def symbol_week_bars(spark: SparkSession, data_dir: str, symbol: str = SAMPLE_SYMBOL, as_of: str = AS_OF) -> DataFrame:
     """One symbol's rows of the weekly ranking, ranks taken from the full ranking."""
-    return weekly_ranking(spark, data_dir, as_of).filter(F.col("ticker") == symbol)
+    return filter_ticker(weekly_ranking(spark, data_dir, as_of), symbol)
 
 
 def clean_bars(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -52,3 +52,13 @@ def ranking_from_topic(spark: SparkSession, data_dir: str, as_of: str = AS_OF, m
     last week's deduplicated bars per day."""
     rows = flatten_messages(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD)
     return rank_last_week(rows, as_of, market)
+
+
+def run_payload_audit(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
+    """Audits both topics and sets aside the messages whose payload yields no record, one
+    parquet folder per topic under ``quarantine_path``; returns the audit."""
+    audit = message_payload_audit(spark, data_dir).persist()
+    for table in ("bar_messages", "tick_messages"):
+        bad = quarantine(read_table(spark, data_dir, table), audit.filter(audit["source"] == table))
+        bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/{table}")
+    return audit

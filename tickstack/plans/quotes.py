@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstack.functions.prices import scale_price
-from tickstack.functions.times import last_week_range, quote_instant, utc_date, utc_text
+from tickstack.functions.times import format_bar_time, last_week_range, quote_instant, utc_date
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.operators.dedup import keep_greatest
 from tickstack.operators.messages import flatten_messages, pack_records
@@ -16,8 +16,8 @@ from tickstack.operators.universe import restrict_to_universe
 from tickstack.plans.bars import ranked
 from tickstack.plans.defaults import AS_OF
 from tickstack.schemas import BAR_MESSAGE_FIELDS, BAR_RECORD
-from tickstack.sinks.snapshot import latest_snapshot
-from tickstack.sinks.topics import as_messages
+from tickstack.sinks.snapshot import latest_snapshot, write_snapshot
+from tickstack.sinks.topics import as_messages, write_topic
 from tickstack.sources.tables import quotes_in_range as select_range
 from tickstack.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def scale_quotes(quotes: DataFrame, market: Market = DEFAULT_MARKET) -> DataFram
     """Prices from thousands to units rounded to the market's places; time normalised to
     yyyy-MM-dd HH:mm:ss when it parses as a date or a date and time, else null."""
     return quotes.withColumns({c: scale_price(c, market) for c in PRICES}).withColumn(
-        "time", utc_text(quote_instant("time"))
+        "time", format_bar_time("time")
     )
 
 
@@ -89,3 +89,20 @@ def ranking_from_quotes(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
         F.current_timestamp().alias("timestamp"),
     )
     return ranked(flatten_messages(published, BAR_RECORD), market)
+
+
+def run_publish_daily_bars(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_path: str,
+    topic_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    as_of: str = AS_OF,
+    market: Market = DEFAULT_MARKET,
+) -> DataFrame:
+    """The weekly bar publisher end to end: one message per member symbol written to the daily
+    topic, keyed by symbol, and the per-symbol snapshot of the latest records replaced."""
+    messages = daily_bar_messages(publish_daily_bars(spark, data_dir, as_of, market), market.bar_topic).persist()
+    write_topic(messages, topic=market.bar_topic, bootstrap_servers=bootstrap_servers, path=topic_path)
+    write_snapshot(daily_bar_snapshot(messages), snapshot_path)
+    return messages

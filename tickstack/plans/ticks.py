@@ -10,6 +10,8 @@ from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.operators import ticks as tk
 from tickstack.operators.messages import flatten_messages, pack_records
 from tickstack.schemas import REALTIME_COLUMNS, TICK_MESSAGE_FIELDS, TICK_RECORD
+from tickstack.sinks.snapshot import latest_snapshot, write_snapshot
+from tickstack.sinks.topics import as_messages, header_value, write_topic
 from tickstack.sources.tables import read_table
 
 
@@ -87,3 +89,26 @@ def realtime_from_trades(spark: SparkSession, data_dir: str, market: Market = DE
         F.col("fetched_at").alias("timestamp"),
     )
     return realtime_rows(messages, market).select(*REALTIME_COLUMNS)
+
+
+def run_publish_minute_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_path: str,
+    topic_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    market: Market = DEFAULT_MARKET,
+) -> DataFrame:
+    """The minute-tick publisher end to end over landed trades: one message per poll written
+    to the intraday topic keyed by symbol (poll id in a header, arrival as timestamp), and the
+    per-symbol snapshot of the latest poll's records replaced."""
+    packed = publish_ticks_of(read_table(spark, data_dir, "trades"), market)
+    messages = as_messages(packed, market.tick_topic, timestamp="fetched_at", headers={"poll_id": "poll_id"}).persist()
+    write_topic(messages, topic=market.tick_topic, bootstrap_servers=bootstrap_servers, path=topic_path)
+    snapshot = latest_snapshot(
+        messages.select("key", "value", "timestamp", F.lit(0).alias("partition"),
+                        header_value("poll_id").cast("long").alias("offset")),
+        TICK_RECORD,
+    )
+    write_snapshot(snapshot, snapshot_path)
+    return messages
