@@ -2,7 +2,6 @@
 topic and snapshot writes, the audit's quarantine, and the smaller named building blocks."""
 
 import datetime as dt
-import json
 import os
 
 from pyspark.sql import functions as F

@@ -11,7 +11,6 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickstack.functions.times import bar_event_time, last_week_range, utc_date
 from tickstack.market import DEFAULT_MARKET, Market
