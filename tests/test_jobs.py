@@ -72,6 +72,7 @@ def test_audit_quarantines_invalid_messages(spark, data_root, scratch):
 
 
 def test_named_building_blocks(spark):
+    # A made-up message and vendor times.
     df = spark.createDataFrame(
         [(b"AAA", '[{"ticker":"AAA","time":"2024-01-08 00:00:00","open":1.0}]', "2024-01-08", "2024-01-10 09:15:03",
           dt.datetime(2024, 1, 10, 17, 30))],

@@ -47,6 +47,7 @@ def test_pack_then_parse_is_identity_for_ticks(spark, data_root):
 
 
 def test_pack_then_parse_is_identity_for_bars(spark):
+    # Made-up bars with nulls, a large volume and numbers Spark writes in exponent form.
     rows = [("AAA", "2024-01-08 00:00:00", 1.5, None, 1.0, 12500000.0, 3000000000),
             ("AAA", "2024-01-09 00:00:00", None, None, None, None, None),
             ("BBB", "2024-01-08 00:00:00", 32300.0, 1e-7, 0.0, -0.5, 0)]
@@ -57,6 +58,7 @@ def test_pack_then_parse_is_identity_for_bars(spark):
 
 
 def test_hot_key_is_combined_before_the_shuffle(spark):
+    # 200,000 made-up deliveries of one bar key.
     hot = spark.range(0, 200_000, numPartitions=8).select(
         F.lit("HOT").alias("ticker"), F.lit("2024-01-08 00:00:00").alias("time"), F.lit(1.0).alias("open"),
         F.lit(1.0).alias("high"), F.lit(1.0).alias("low"), F.col("id").cast("double").alias("close"),

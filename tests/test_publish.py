@@ -134,6 +134,7 @@ def test_document_ids_are_stable_and_distinct(spark, data_root):
 
 
 def test_ids_depend_only_on_key_and_tell_nulls_apart(spark):
+    # Made-up keys, including a null and the text "null".
     df = spark.createDataFrame([("A", "x", 1.0), ("A", "x", 2.0), (None, "x", 1.0), ("null", "x", 1.0), ("A", None, 1.0)], "ticker string, time string, close double")
     ids = [r._id for r in index_actions(df, "i", id_cols=["ticker", "time"]).collect()]
     assert ids[0] == ids[1] and len(set(ids[1:])) == 4
@@ -153,6 +154,7 @@ def test_bulk_writer_bounds_requests_and_fails_on_rejects(spark, data_root, scra
     assert max(per_request.values()) <= 7
     assert sorted(r.document for r in written) == sorted(r.document for r in docs.collect())
 
+    # A made-up index response that rejects an item.
     def rejecting():
         return lambda body: {"errors": True, "items": [{"index": {"status": 400, "error": {"type": "mapper_parsing_exception"}}}]}
 

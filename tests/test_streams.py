@@ -108,3 +108,15 @@ def test_watermark_dedup_drops_only_repeats(spark, data_root, scratch):
     key = ["ticker", "local_date", "total_minutes"]
     assert got.count() == batch.select(*key).distinct().count()
     assert got.select(*key).distinct().count() == got.count()
+
+
+def test_archive_then_ranking_job_equals_topic_ranking(spark, data_root, scratch):
+    from tickstack.plans.bars import run_weekly_ranking
+    from tickstack.plans.messages import ranking_from_topic
+
+    d = os.path.join(data_root, "sf0.01")
+    archive, checkpoint = os.path.join(scratch, "archive"), os.path.join(scratch, "checkpoint")
+    await_done(start_archive(stream_parquet(spark, os.path.join(d, "bar_messages.parquet"), MESSAGE), archive, checkpoint, None))
+    ranking = run_weekly_ranking(spark, archive, "2024-03-06", fmt="json")
+    assert read_json_archive(spark, archive).count() > 0
+    assert_same_rows(ranking.collect(), ranking_from_topic(spark, d).collect(), "archive then rank")

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstack.schemas import ARCHIVE
 from tickstack.sources.files import path_exists
 
+# JSON lines keep instants to the microsecond, in UTC, so the archive reads back exactly.
+ARCHIVE_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """The archive at ``path`` with its declared schema, as parquet or JSON lines.  A missing
-    or empty archive gives an empty frame with the full schema; other errors propagate."""
+    or empty archive gives an empty frame with the full schema; other errors propagate.  JSON
+    archives are read with the options the archiving stream writes them with."""
+    if options is None and fmt == "json":
+        options = ARCHIVE_JSON_OPTIONS
     if not path_exists(spark, path):
         return spark.createDataFrame([], ARCHIVE)
     try:

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstack.operators.messages import flatten_messages
 from tickstack.schemas import BAR_RECORD
-from tickstack.sources.archive import read_archive
+from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS, read_archive
 from tickstack.sources.tables import stream_table
 from tickstack.streaming.common import await_done, with_trigger
 from tickstack.workspace import run_dir
 
-# JSON lines keep instants to the microsecond, in UTC, so the archive reads back exactly.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+JSON_OPTIONS = ARCHIVE_JSON_OPTIONS
 
 
 def start_archive(
@@ -31,7 +30,7 @@ def start_archive(
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """The JSON-lines archive written by ``start_archive``."""
-    return read_archive(spark, path, "json", JSON_OPTIONS)
+    return read_archive(spark, path, "json")
 
 
 def archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
