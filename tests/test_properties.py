@@ -70,3 +70,14 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     r = out.collect()
     assert len(r) == 1
     assert r[0].close == float(max(i for i in range(200_000) if i % 7 == 6))
+
+
+@pytest.mark.parametrize("chunk", [1, 5])
+def test_price_moves_do_not_depend_on_range_size(spark, data_root, chunk):
+    from tickstack.operators import ticks as tk
+    from tickstack.schemas import TRADES
+
+    trades = read_parquet(spark, os.path.join(data_root, "sf0.01", "trades.parquet"), TRADES).transform(tk.with_scaled_price)
+    one_range = tk.with_prev_price_change(trades, chunk=10**12).select("seq", "prevPriceChange", "_repeat")
+    small = tk.with_prev_price_change(trades, chunk=chunk).select("seq", "prevPriceChange", "_repeat")
+    assert_same_rows(small.collect(), one_range.collect(), f"chunk {chunk}")

@@ -25,22 +25,52 @@ def with_session_minute(trades: DataFrame, market: Market = DEFAULT_MARKET) -> D
     return trades.withColumn("total_minutes", session_minute("time", market))
 
 
+# Rows of one window partition at most: a partition is a range of this many seq values.
+SEQ_CHUNK = 1_000_000
+
+
 def with_prev_price_change(
-    trades: DataFrame, partition: Sequence[str] = POLL, order: str = "seq", tiebreak: Sequence[str] = ()
+    trades: DataFrame,
+    partition: Sequence[str] = POLL,
+    order: str = "seq",
+    tiebreak: Sequence[str] = (),
+    chunk: int = SEQ_CHUNK,
 ) -> DataFrame:
-    """Adds ``prevPriceChange``: price minus the previous row's price in ``order`` within
-    ``partition``; 0.0 for the first row or when either price is null.  Also adds ``_repeat``,
-    true for a row whose previous row has the same ``order`` value (a landed copy), so thinning
-    keeps the first copy.  ``tiebreak`` columns (ascending, nulls first) order rows that share
-    an ``order`` value.  A poll is one vendor page, so each window partition is bounded by the
-    page size."""
-    w = Window.partitionBy(*partition).orderBy(order, *tiebreak)
-    return trades.withColumns(
+    """Adds ``prevPriceChange``: price minus the previous row's price in ``order`` (then
+    ``tiebreak``, ascending, nulls first) within ``partition``; 0.0 for the first row or when
+    either price is null.  Also adds ``_repeat``, true for a row whose previous row has the same
+    ``order`` value (a landed copy), so thinning keeps the first copy.
+
+    No task receives a whole partition, however large one poll is: each partition is cut into
+    ranges of ``chunk`` values of the integral ``order`` column, the lag is taken within each
+    range, and the first row of a range takes the last price of the partition's previous range
+    from a table with one row per range.  A partition of ordinary size is a single range."""
+    # Plain (not null-safe) equality on these keys keeps the rows' own partitioning for the
+    # join: the struct key compares null fields as equal, and a null order value gets the
+    # lowest range, as it sorts first.
+    pk = F.struct(*partition)
+    rng = F.coalesce(F.floor(F.col(order) / F.lit(chunk)), F.lit(-(2**63)))
+    rows = trades.withColumns({"_pk": pk, "_chunk": rng})
+    w = Window.partitionBy("_pk", "_chunk").orderBy(order, *tiebreak)
+    rows = rows.withColumns(
         {
-            "prevPriceChange": F.coalesce(F.col("price") - F.lag("price").over(w), F.lit(0.0)),
+            "_prev": F.lag("price").over(w),
             "_repeat": F.coalesce(F.lag(order).over(w) == F.col(order), F.lit(False)),
+            "_first": F.row_number().over(w) == 1,
         }
     )
+    last = rows.groupBy("_pk", "_chunk").agg(
+        F.max(F.struct(order, *tiebreak, F.col("price").alias("_price"))).alias("_last")
+    )
+    before = Window.partitionBy("_pk").orderBy("_chunk")
+    carry = last.select(
+        F.col("_pk").alias("_cpk"), F.col("_chunk").alias("_cchunk"), F.lag("_last._price").over(before).alias("_carry")
+    )
+    joined = rows.join(carry, (rows["_pk"] == carry["_cpk"]) & (rows["_chunk"] == carry["_cchunk"]), "left")
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.withColumn("prevPriceChange", F.coalesce(F.col("price") - prev, F.lit(0.0))).drop(
+        "_pk", "_chunk", "_prev", "_first", "_cpk", "_cchunk", "_carry"
+    )
 
 
 def first_per_minute(
