@@ -88,3 +88,13 @@ def test_named_building_blocks(spark):
     tagged = tag_ticker(df.select("key"))
     assert tagged.first().ticker == "AAA"
     assert filter_ticker(tagged, "AAA").count() == 1 and filter_ticker(tagged, "aaa").count() == 0
+
+
+def test_kafka_paths_ask_for_the_kafka_source(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tickstack.streaming.archive import run_archive_from_topic
+
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        run_archive_from_topic(spark, "broker:9092", os.path.join(scratch, "a"), os.path.join(scratch, "c"))

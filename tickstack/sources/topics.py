@@ -17,15 +17,17 @@ def read_topic(
     stream: bool = True,
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
     max_files_per_trigger: int | None = None,
     options: dict | None = None,
 ) -> DataFrame:
     """Messages (key, value, topic, partition, offset, timestamp, timestampType).
 
     With ``bootstrap_servers`` the Kafka source subscribes to ``topic`` from
-    ``starting_offsets`` and tolerates expired offsets unless ``fail_on_data_loss``; this
-    needs the Kafka connector on the classpath.  Otherwise the messages are parquet files under
-    ``path`` with the same columns."""
+    ``starting_offsets`` and tolerates expired offsets unless ``fail_on_data_loss``;
+    ``min_partitions`` splits topic partitions into more tasks so payload parsing uses every
+    core.  This needs the Kafka connector on the classpath.  Otherwise the messages are parquet
+    files under ``path`` with the same columns."""
     if bootstrap_servers:
         reader = spark.readStream if stream else spark.read
         reader = (
@@ -35,6 +37,8 @@ def read_topic(
             .option("startingOffsets", starting_offsets)
             .option("failOnDataLoss", str(fail_on_data_loss).lower())
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*MESSAGE.fieldNames())

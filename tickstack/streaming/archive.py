@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstack.operators.messages import flatten_messages
 from tickstack.schemas import BAR_RECORD
 from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS, read_archive
+from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.sources.tables import stream_table
+from tickstack.sources.topics import read_topic
 from tickstack.streaming.common import await_done, with_trigger
 from tickstack.workspace import run_dir
 
@@ -39,3 +41,23 @@ def archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "archive_bars")
     await_done(start_archive(stream_table(spark, data_dir, "bar_messages"), f"{run}/archive", f"{run}/checkpoint", None))
     return read_json_archive(spark, f"{run}/archive")
+
+
+def run_archive_from_topic(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    archive_path: str,
+    checkpoint: str,
+    starting_offsets: str = "earliest",
+    trigger: str | None = "1 minute",
+    min_partitions: int | None = None,
+    market: Market = DEFAULT_MARKET,
+) -> StreamingQuery:
+    """Starts the archiving stream on the daily-bar Kafka topic: a micro-batch every
+    ``trigger`` (or until caught up with None), resuming from ``checkpoint``; on a first start
+    it reads from ``starting_offsets``."""
+    messages = read_topic(
+        spark, topic=market.bar_topic, bootstrap_servers=bootstrap_servers,
+        starting_offsets=starting_offsets, min_partitions=min_partitions,
+    )
+    return start_archive(messages, archive_path, checkpoint, trigger)

@@ -83,3 +83,21 @@ def publish_minute_ticks_stream(spark: SparkSession, data_dir: str, market: Mark
     trades = stream_table(spark, data_dir, "trades")
     await_done(start_publisher(trades, f"{run}/topic", f"{run}/snapshot", f"{run}/checkpoint", None, market))
     return read_published(spark, f"{run}/topic")
+
+
+def run_publisher_on_folder(
+    spark: SparkSession,
+    trades_path: str,
+    bootstrap_servers: str,
+    snapshot_path: str,
+    checkpoint: str,
+    trigger: str | None = "1 minute",
+    market: Market = DEFAULT_MARKET,
+) -> StreamingQuery:
+    """Starts the minute-tick publisher on a folder receiving landed trade files, one poll per
+    file or more, publishing to the intraday Kafka topic."""
+    from tickstack.schemas import TRADES
+    from tickstack.sources.files import stream_parquet
+
+    trades = stream_parquet(spark, trades_path, TRADES)
+    return start_publisher(trades, None, snapshot_path, checkpoint, trigger, market, bootstrap_servers)

@@ -17,6 +17,7 @@ from tickstack.plans.ticks import realtime_rows
 from tickstack.schemas import REALTIME_COLUMNS, TICK_RECORD
 from tickstack.sinks.index import BulkIndexWriter, FolderTransport, index_actions
 from tickstack.sources.tables import stream_table
+from tickstack.sources.topics import read_topic
 from tickstack.streaming.common import BatchSink, await_done, console_sink, fan_out, read_batches, table_sink, with_trigger
 from tickstack.workspace import run_dir
 
@@ -157,3 +158,26 @@ def tick_dedup_watermark(spark: SparkSession, data_dir: str, delay: str = "1 hou
     query = deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{run}/checkpoint")
     await_done(with_trigger(query, None).start(f"{run}/rows"))
     return spark.read.parquet(f"{run}/rows")
+
+
+def run_realtime_from_topic(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    index_writer: BulkIndexWriter,
+    checkpoint: str,
+    starting_offsets: str = "earliest",
+    trigger: str | None = "0 seconds",
+    session_only: bool = False,
+    console_rows: int = 20,
+    min_partitions: int | None = None,
+    market: Market = DEFAULT_MARKET,
+) -> StreamingQuery:
+    """Starts the real-time job on the intraday Kafka topic: each micro-batch is printed and
+    bulk-indexed into the real-time index, both fed from one read of the topic.  The default
+    trigger starts a micro-batch as soon as the previous one ends."""
+    messages = read_topic(
+        spark, topic=market.tick_topic, bootstrap_servers=bootstrap_servers,
+        starting_offsets=starting_offsets, min_partitions=min_partitions,
+    )
+    sinks = [console_sink(console_rows), index_sink(index_writer, market.realtime_index)]
+    return start_realtime(messages, sinks, checkpoint, trigger, session_only, market)
