@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the batch jobs, one ``<job>.sql`` file per job, over views named
+"""DuckDB SQL of the batch jobs, one ``<job>.sql`` file per job, over views named
 after the tables.  The tests compare each job with its SQL."""
 
 from __future__ import annotations
@@ -6,8 +6,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to SQL text, for every job that has reference SQL."""
+def job_sql() -> dict[str, str]:
+    """Job name to SQL text, for every job that has DuckDB SQL."""
     folder = resources.files(__name__)
     return {
         f.name[: -len(".sql")]: f.read_text()
