@@ -57,3 +57,9 @@ def test_scans_read_only_needed_columns(spark, data_root, name, table, columns):
 def test_universe_filter_is_a_broadcast_semi_join(spark, data_root):
     plan = plan_of(bars.universe_bars(spark, os.path.join(data_root, "sf0.01")))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+@pytest.mark.parametrize("name", ["weekly_ranking", "quotes_in_range", "publish_daily_bars"])
+def test_week_filter_reaches_the_scan(spark, data_root, name):
+    plan = plan_of(BATCH_JOBS[name](spark, os.path.join(data_root, "sf0.01")))
+    assert "GreaterThanOrEqual(time,2024-02-26)" in plan and "LessThan(time,2024-03-03)" in plan

@@ -177,6 +177,14 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(d, F.weekday(d))
 
 
+def time_text_between(time: Column | str, start: dt.date, end: dt.date) -> Column:
+    """A string range on a bar time text that every time dated in [start, end] satisfies: both
+    accepted layouts begin with the yyyy-MM-dd date.  It is only a pre-filter (other texts may
+    pass too), but a plain comparison on the column reaches the parquet scan, where row-group
+    statistics skip data outside the dates."""
+    return (_col(time) >= F.lit(start.isoformat())) & (_col(time) < F.lit((end + dt.timedelta(days=1)).isoformat()))
+
+
 def last_week_range(as_of: dt.date | str) -> tuple[dt.date, dt.date]:
     """Monday and Saturday of the week before ``as_of``, as Python dates for literal filters."""
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstack.functions.times import bar_event_time, last_week_range, utc_date
+from tickstack.functions.times import bar_event_time, last_week_range, time_text_between, utc_date
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.operators import dedup as dd
 from tickstack.operators import ranking as rk
@@ -34,8 +34,11 @@ def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def week_bars(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Bars whose time parses exactly as yyyy-MM-dd HH:mm:ss to a date in [start, end]."""
-    return bars.filter(utc_date(bar_event_time("time")).between(start, end))
+    """Bars whose time parses exactly as yyyy-MM-dd HH:mm:ss to a date in [start, end].  The
+    text range goes first so it is pushed to the scan."""
+    return bars.filter(time_text_between("time", start, end)).filter(
+        utc_date(bar_event_time("time")).between(start, end)
+    )
 
 
 def ranked(bars: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstack.functions.times import quote_instant, utc_date
+from tickstack.functions.times import quote_instant, time_text_between, utc_date
 from tickstack.schemas import TABLES
 from tickstack.sources.files import read_parquet, stream_parquet, table_path
 
@@ -22,5 +22,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 def quotes_in_range(quotes: DataFrame, start, end) -> DataFrame:
     """Landed daily quotes whose time (yyyy-MM-dd or yyyy-MM-dd HH:mm:ss) falls on a date in
-    [start, end]; null or other times drop.  Rows are returned unchanged."""
-    return quotes.filter(utc_date(quote_instant("time")).between(F.lit(start), F.lit(end)))
+    [start, end]; null or other times drop.  Rows are returned unchanged.  A text range on the
+    time goes first so the scan can skip row groups outside the dates."""
+    return quotes.filter(time_text_between("time", start, end)).filter(
+        utc_date(quote_instant("time")).between(F.lit(start), F.lit(end))
+    )
