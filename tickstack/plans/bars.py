@@ -30,6 +30,7 @@ ARCHIVE_COLUMNS = tuple(ARCHIVE.fieldNames())
 
 
 def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar archive of ``data_dir`` with its declared schema."""
     return read_archive(spark, table_path(data_dir, "bar_archive"))
 
 

@@ -33,6 +33,7 @@ def scale_quotes(quotes: DataFrame, market: Market = DEFAULT_MARKET) -> DataFram
 
 
 def member_quotes(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Landed quotes of index members dated in [start, end], unchanged."""
     quotes = read_table(spark, data_dir, "daily_quotes")
     members = restrict_to_universe(quotes, read_table(spark, data_dir, "universe"))
     return select_range(members, start, end)
