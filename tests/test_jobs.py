@@ -98,3 +98,24 @@ def test_kafka_paths_ask_for_the_kafka_source(spark, scratch):
 
     with pytest.raises(AnalysisException, match="(?i)kafka"):
         run_archive_from_topic(spark, "broker:9092", os.path.join(scratch, "a"), os.path.join(scratch, "c"))
+
+
+def test_preview_rows_come_from_the_archive(spark, data_root):
+    from collections import Counter
+
+    d = os.path.join(data_root, "odd")
+    if not os.path.isdir(d):
+        d = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    rows = Counter(tuple(r) for r in bars.archive_preview(spark, d).collect())
+    archive = Counter(tuple(r) for r in bars.load_archive(spark, d).collect())
+    assert sum(rows.values()) == min(5, sum(archive.values()))
+    assert all(archive[r] >= n for r, n in rows.items())
+
+
+def test_row_checks_on_an_empty_archive(spark, scratch):
+    from tickstack.operators.reports import has_rows, row_counts
+    from tickstack.sources.archive import read_archive
+
+    empty = read_archive(spark, os.path.join(scratch, "empty"))
+    assert has_rows(empty).first().has_rows is False
+    assert {r.stage: r.rows for r in row_counts(empty, empty).collect()} == {"raw": 0, "clean": 0}
