@@ -120,3 +120,23 @@ def test_archive_then_ranking_job_equals_topic_ranking(spark, data_root, scratch
     ranking = run_weekly_ranking(spark, archive, "2024-03-06", fmt="json")
     assert read_json_archive(spark, archive).count() > 0
     assert_same_rows(ranking.collect(), ranking_from_topic(spark, d).collect(), "archive then rank")
+
+
+def test_date_partitioned_archive_prunes_and_ranks_the_same(spark, data_root, scratch):
+    from tickstack.functions.times import last_week_range
+    from tickstack.plans.bars import run_weekly_ranking
+    from tickstack.plans.messages import ranking_from_topic
+    from tickstack.sources.archive import read_archive
+
+    d = os.path.join(data_root, "sf0.01")
+    archive, checkpoint = os.path.join(scratch, "archive"), os.path.join(scratch, "checkpoint")
+    src = stream_parquet(spark, os.path.join(d, "bar_messages.parquet"), MESSAGE)
+    await_done(start_archive(src, archive, checkpoint, None, partition_by_date=True))
+    assert any(n.startswith("bar_date=") for n in os.listdir(archive))
+    whole = read_archive(spark, archive, "json")
+    assert whole.columns == read_json_archive(spark, archive).columns
+    assert_same_rows(whole.collect(), flatten_messages(read_parquet(spark, os.path.join(d, "bar_messages.parquet"), MESSAGE), BAR_RECORD).collect(), "partitioned archive")
+    week = read_archive(spark, archive, "json", dates=last_week_range("2024-03-06"))
+    assert "PartitionFilters: [isnotnull(bar_date" in week._jdf.queryExecution().executedPlan().toString()
+    ranking = run_weekly_ranking(spark, archive, "2024-03-06", fmt="json")
+    assert_same_rows(ranking.collect(), ranking_from_topic(spark, d).collect(), "pruned ranking")

@@ -161,10 +161,11 @@ def run_weekly_ranking(
 ) -> DataFrame:
     """The ranking job end to end: read the archive, skip work when it is empty, report row
     counts raw and clean, rank, and hand the ranking to ``write_index`` (for instance a
-    ``BulkIndexWriter`` over ``index_actions``).  The ranking is persisted for its several
-    consumers and returned."""
+    ``BulkIndexWriter`` over ``index_actions``).  The ranking reads only the week's partitions
+    of a date-partitioned archive; the raw counts cover the whole archive.  The ranking is
+    persisted for its several consumers and returned."""
     archive = read_archive(spark, archive_path, fmt)
-    ranking = rank_last_week(archive, as_of, market)
+    ranking = rank_last_week(read_archive(spark, archive_path, fmt, dates=last_week_range(as_of)), as_of, market)
     if archive.isEmpty():
         return ranking
     ranking = ranking.persist()

@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstack.schemas import ARCHIVE
 from tickstack.sources.files import path_exists
 
+# Partition column of a date-partitioned archive: the yyyy-MM-dd that begins a bar's time.
+DATE_PARTITION = "bar_date"
+
 # JSON lines keep instants to the microsecond, in UTC, so the archive reads back exactly.
 ARCHIVE_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def read_archive(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def partition_date(time: Column | str = "time") -> Column:
+    """Partition value of a bar: the date text its time begins with, null for any other time.
+    Every time that parses to a date starts with that date, so pruning on it loses no row."""
+    t = F.col(time) if isinstance(time, str) else time
+    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(t, 1, 10))
+
+
+def read_archive(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    dates: tuple[dt.date, dt.date] | None = None,
+) -> DataFrame:
     """The archive at ``path`` with its declared schema, as parquet or JSON lines.  A missing
     or empty archive gives an empty frame with the full schema; other errors propagate.  JSON
     archives are read with the options the archiving stream writes them with."""
@@ -21,8 +40,13 @@ def read_archive(spark: SparkSession, path: str, fmt: str = "parquet", options:
     if not path_exists(spark, path):
         return spark.createDataFrame([], ARCHIVE)
     try:
-        return spark.read.schema(ARCHIVE).format(fmt).options(**(options or {})).load(path)
+        archive = spark.read.schema(ARCHIVE).format(fmt).options(**(options or {})).load(path)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return spark.createDataFrame([], ARCHIVE)
         raise
+    if DATE_PARTITION in archive.columns:
+        if dates is not None:
+            archive = archive.filter(F.col(DATE_PARTITION).between(F.lit(dates[0]), F.lit(dates[1])))
+        archive = archive.select(*ARCHIVE.fieldNames())
+    return archive

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstack.operators.messages import flatten_messages
 from tickstack.schemas import BAR_RECORD
-from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS, read_archive
+from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS, DATE_PARTITION, partition_date, read_archive
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.sources.tables import stream_table
 from tickstack.sources.topics import read_topic
@@ -18,13 +18,24 @@ JSON_OPTIONS = ARCHIVE_JSON_OPTIONS
 
 
 def start_archive(
-    messages: DataFrame, archive_path: str, checkpoint: str, trigger: str | None = "1 minute", fmt: str = "json"
+    messages: DataFrame,
+    archive_path: str,
+    checkpoint: str,
+    trigger: str | None = "1 minute",
+    fmt: str = "json",
+    partition_by_date: bool = False,
 ) -> StreamingQuery:
     """Flattens a stream of bar messages and appends one row per payload record, with its
     ``kafka_ts``, to the archive.  Nothing is deduplicated.  The checkpoint and the file
-    sink's log make a restart append only the rows of messages not yet written."""
+    sink's log make a restart append only the rows of messages not yet written.  With
+    ``partition_by_date`` the archive is laid out in ``bar_date=yyyy-MM-dd`` folders, so a
+    weekly job reads only its week's folders."""
     rows = flatten_messages(messages, BAR_RECORD)
+    if partition_by_date:
+        rows = rows.withColumn(DATE_PARTITION, partition_date("time"))
     writer = rows.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by_date:
+        writer = writer.partitionBy(DATE_PARTITION)
     if fmt == "json":
         writer = writer.options(**JSON_OPTIONS)
     return with_trigger(writer, trigger).start(archive_path)
