@@ -155,7 +155,7 @@ def test_bulk_writer_bounds_requests_and_fails_on_rejects(spark, data_root, scra
     assert sorted(r.document for r in written) == sorted(r.document for r in docs.collect())
 
     # A made-up index response that rejects an item.
-    def rejecting():
+    def rejecting(task=""):
         return lambda body: {"errors": True, "items": [{"index": {"status": 400, "error": {"type": "mapper_parsing_exception"}}}]}
 
     with pytest.raises(Exception, match="rejected"):
@@ -175,3 +175,12 @@ def test_index_bulk_writer_job(spark, data_root):
     counts = {r["index"]: r["count"] for r in out.groupBy("index").count().collect()}
     assert counts["stock_historical"] == bars.weekly_ranking(spark, d).count()
     assert counts["stock_realtime"] == ticks.realtime_rows(spark.read.parquet(os.path.join(d, "tick_messages.parquet"))).count()
+
+
+def test_folder_transport_retry_replaces_its_requests(scratch):
+    target = os.path.join(scratch, "index")
+    for _attempt in range(2):
+        send = FolderTransport(target)("write-00003")
+        send('{"index":{}}\n{"a":1}\n')
+        send('{"index":{}}\n{"a":2}\n')
+    assert sorted(os.listdir(target)) == ["request-write-00003-000000.ndjson", "request-write-00003-000001.ndjson"]

@@ -76,8 +76,9 @@ def check_response(response: dict) -> None:
 class BulkIndexWriter:
     """Sends a frame of (action, document) rows from the executors in bounded requests.
 
-    ``transport_factory`` is called once per task and returns a callable that takes a request
-    body (str) and returns the parsed bulk response."""
+    ``transport_factory`` is called once per task with a name for that task's requests (the
+    same when Spark retries the task) and returns a callable that takes a request body (str)
+    and returns the parsed bulk response."""
 
     def __init__(self, transport_factory: Callable[[], Callable[[str], dict]], max_bytes: int = 5_000_000, max_actions: int = 1_000):
         self.transport_factory = transport_factory
@@ -91,11 +92,14 @@ class BulkIndexWriter:
         # executors need no installed copy of the package.
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
         factory, max_bytes, max_actions = self.transport_factory, self.max_bytes, self.max_actions
+        write_id = uuid.uuid4().hex
 
         def send_partition(rows):
+            from pyspark import TaskContext
+
             send = None
             for body in _chunks(rows, max_bytes, max_actions):
-                send = send or factory()
+                send = send or factory(f"{write_id}-{TaskContext.get().partitionId():05d}")
                 check_response(send(body))
 
         actions.select("action", "document").foreachPartition(send_partition)
@@ -109,7 +113,7 @@ class HttpTransport:
         self.headers = {"Content-Type": "application/x-ndjson", **(headers or {})}
         self.timeout = timeout
 
-    def __call__(self):
+    def __call__(self, task: str = ""):
         def send(body: str) -> dict:
             req = urllib.request.Request(self.url, data=body.encode("utf-8"), headers=self.headers, method="POST")
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -120,19 +124,22 @@ class HttpTransport:
 
 class FolderTransport:
     """Stores each bulk body as one file under ``path`` (any file system pyarrow can open) and
-    acknowledges every item: an offline stand-in for the index."""
+    acknowledges every item: an offline stand-in for the index.  Files are named by task and
+    request number, so a retried task replaces its own requests."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def __call__(self):
+    def __call__(self, task: str = ""):
         from pyarrow import fs
 
         filesystem, root = fs.FileSystem.from_uri(self.path)
         filesystem.create_dir(root, recursive=True)
+        numbers = iter(range(1 << 62))
 
         def send(body: str) -> dict:
-            with filesystem.open_output_stream(f"{root}/request-{uuid.uuid4().hex}.ndjson") as out:
+            name = f"{root}/request-{task or uuid.uuid4().hex}-{next(numbers):06d}.ndjson"
+            with filesystem.open_output_stream(name) as out:
                 out.write(body.encode("utf-8"))
             n = body.count("\n") // 2
             return {"errors": False, "items": [{"index": {"status": 201}}] * n}
