@@ -28,6 +28,7 @@ def test_weekly_ranking_job_reports_and_indexes(spark, data_root, scratch):
     )
     assert {r.stage: r.rows for r in reports["row_counts"]} == {r.stage: r.rows for r in bars.row_counts(spark, d).collect()}
     assert len(reports["sorted_ticker_report"]) == bars.sorted_ticker_report(spark, d).count()
+    assert {r.time for r in reports["symbol_week_bars"]} == {r.time for r in bars.symbol_week_bars(spark, d).collect()}
     assert read_requests(spark, target).count() == ranking.count() == bars.weekly_ranking(spark, d).count()
 
 

@@ -140,3 +140,45 @@ def test_date_partitioned_archive_prunes_and_ranks_the_same(spark, data_root, sc
     assert "PartitionFilters: [isnotnull(bar_date" in week._jdf.queryExecution().executedPlan().toString()
     ranking = run_weekly_ranking(spark, archive, "2024-03-06", fmt="json")
     assert_same_rows(ranking.collect(), ranking_from_topic(spark, d).collect(), "pruned ranking")
+
+
+def test_watermark_dedup_keeps_first_and_drops_late(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tickstack.functions.times import local_date
+    from tickstack.plans.ticks import realtime_rows
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+
+    # Made-up tick messages: a first delivery, a repeat of the same minute, and a late one.
+    def message(offset, arrival, time, price):
+        value = f'[{{"ticker":"AAA","time":"{time}","price":{price},"total_minutes":{int(time[:2]) * 60 + int(time[3:5]) - 555}}}]'
+        return {"key": b"AAA", "value": value.encode(), "topic": "t", "partition": 0, "offset": offset,
+                "timestamp": arrival, "timestampType": 0}
+
+    def land(i, rows):
+        table = pa.Table.from_pylist(rows, schema=pa.schema([
+            ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+            ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())]))
+        pq.write_table(table, os.path.join(inbox, f"part-{i}.parquet"))
+
+    utc = dt.timezone.utc
+    checkpoint, out = os.path.join(scratch, "ck"), os.path.join(scratch, "out")
+
+    def run():
+        rows = realtime_rows(stream_parquet(spark, inbox, MESSAGE)).withColumn("local_date", local_date("kafka_ts", "Asia/Ho_Chi_Minh"))
+        q = (dedup_within_watermark(rows, "1 hour").writeStream.format("parquet").option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start(out))
+        await_done(q)
+
+    land(0, [message(1, dt.datetime(2024, 1, 10, 7, 0, tzinfo=utc), "13:30:00", 1.0),
+             message(2, dt.datetime(2024, 1, 10, 7, 5, tzinfo=utc), "14:00:00", 2.0)])
+    run()
+    land(1, [message(3, dt.datetime(2024, 1, 10, 7, 10, tzinfo=utc), "14:00:00", 9.0),
+             message(4, dt.datetime(2024, 1, 10, 7, 11, tzinfo=utc), "09:20:00", 3.0)])
+    run()
+    got = sorted((r.time, r.price) for r in spark.read.parquet(out).collect())
+    assert got == [("13:30:00", 1.0), ("14:00:00", 2.0)]

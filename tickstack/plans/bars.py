@@ -158,9 +158,11 @@ def run_weekly_ranking(
     report: Callable[[str, DataFrame], None] | None = None,
     fmt: str = "parquet",
     market: Market = DEFAULT_MARKET,
+    sample_symbol: str = SAMPLE_SYMBOL,
 ) -> DataFrame:
     """The ranking job end to end: read the archive, skip work when it is empty, report row
-    counts raw and clean, rank, and hand the ranking to ``write_index`` (for instance a
+    counts raw and clean, the first symbols' counts and one sample symbol's ranked rows, rank,
+    and hand the ranking to ``write_index`` (for instance a
     ``BulkIndexWriter`` over ``index_actions``).  The ranking reads only the week's partitions
     of a date-partitioned archive; the raw counts cover the whole archive.  The ranking is
     persisted for its several consumers and returned."""
@@ -172,6 +174,7 @@ def run_weekly_ranking(
     if report:
         report("row_counts", rp.row_counts(archive, ranking))
         report("sorted_ticker_report", rp.first_tickers(rp.ticker_counts(archive, ranking), REPORT_ROWS))
+        report("symbol_week_bars", rp.preview(filter_ticker(ranking, sample_symbol), PREVIEW_ROWS * 4))
     if write_index:
         write_index(ranking)
     return ranking
