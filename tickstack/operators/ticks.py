@@ -59,12 +59,16 @@ def with_prev_price_change(
             "_first": F.row_number().over(w) == 1,
         }
     )
-    last = rows.groupBy("_pk", "_chunk").agg(
-        F.max(F.struct(order, *tiebreak, F.col("price").alias("_price"))).alias("_last")
-    )
+    # The last price of each range; without tie-break columns max_by keeps fixed-width
+    # buffers, so Spark aggregates it by hashing instead of sorting.
+    if tiebreak:
+        last_price = F.max(F.struct(order, *tiebreak, F.col("price").alias("_price")))["_price"]
+    else:
+        last_price = F.max_by("price", order)
+    last = rows.groupBy("_pk", "_chunk").agg(last_price.alias("_last"))
     before = Window.partitionBy("_pk").orderBy("_chunk")
     carry = last.select(
-        F.col("_pk").alias("_cpk"), F.col("_chunk").alias("_cchunk"), F.lag("_last._price").over(before).alias("_carry")
+        F.col("_pk").alias("_cpk"), F.col("_chunk").alias("_cchunk"), F.lag("_last").over(before).alias("_carry")
     )
     joined = rows.join(carry, (rows["_pk"] == carry["_cpk"]) & (rows["_chunk"] == carry["_cchunk"]), "left")
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
