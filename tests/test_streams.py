@@ -182,3 +182,18 @@ def test_watermark_dedup_keeps_first_and_drops_late(spark, scratch):
     run()
     got = sorted((r.time, r.price) for r in spark.read.parquet(out).collect())
     assert got == [("13:30:00", 1.0), ("14:00:00", 2.0)]
+
+
+def test_parquet_archive_partitioned_by_date(spark, data_root, scratch):
+    from tickstack.functions.times import last_week_range
+    from tickstack.sources.archive import read_archive
+
+    d = os.path.join(data_root, "sf0.01")
+    src_path = os.path.join(d, "bar_messages.parquet")
+    archive, checkpoint = os.path.join(scratch, "archive"), os.path.join(scratch, "checkpoint")
+    await_done(start_archive(stream_parquet(spark, src_path, MESSAGE), archive, checkpoint, None, fmt="parquet", partition_by_date=True))
+    rows = flatten_messages(read_parquet(spark, src_path, MESSAGE), BAR_RECORD)
+    assert_same_rows(read_archive(spark, archive).collect(), rows.collect(), "parquet archive")
+    start, end = last_week_range("2024-03-06")
+    week = read_archive(spark, archive, dates=(start, end)).collect()
+    assert week and all(r.time is not None and start.isoformat() <= r.time[:10] <= end.isoformat() for r in week)
