@@ -2,6 +2,7 @@
 topic and snapshot writes, the audit's quarantine, and the smaller named building blocks."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -120,3 +121,19 @@ def test_row_checks_on_an_empty_archive(spark, scratch):
     empty = read_archive(spark, os.path.join(scratch, "empty"))
     assert has_rows(empty).first().has_rows is False
     assert {r.stage: r.rows for r in row_counts(empty, empty).collect()} == {"raw": 0, "clean": 0}
+
+
+def test_snapshots_and_ranking_index_helpers(spark, data_root, scratch):
+    from tickstack.plans.bars import index_ranking
+
+    d = os.path.join(data_root, "sf0.01")
+    messages.run_snapshots(spark, d, scratch)
+    messages.run_snapshots(spark, d, scratch)
+    assert spark.read.json(os.path.join(scratch, "bar_messages")).count() == messages.latest_bar_snapshot(spark, d).count()
+    assert spark.read.json(os.path.join(scratch, "tick_messages")).count() == messages.latest_tick_snapshot(spark, d).count()
+    target = os.path.join(scratch, "index")
+    index_ranking(BulkIndexWriter(FolderTransport(target)))(bars.weekly_ranking(spark, d))
+    actions = [json.loads(r.action) for r in read_requests(spark, target).collect()]
+    ids = {a["index"]["_id"] for a in actions}
+    assert len(ids) == len(actions) == bars.weekly_ranking(spark, d).count()
+    assert {a["index"]["_index"] for a in actions} == {"stock_historical"}

@@ -21,7 +21,7 @@ from tickstack.operators.messages import filter_ticker
 from tickstack.operators.universe import restrict_to_universe
 from tickstack.plans.defaults import AS_OF, PREVIEW_ROWS, REPORT_ROWS, SAMPLE_SYMBOL
 from tickstack.schemas import ARCHIVE, RANKING_COLUMNS
-from tickstack.sinks.index import index_actions
+from tickstack.sinks.index import BulkIndexWriter, index_actions
 from tickstack.sources.archive import read_archive
 from tickstack.sources.files import table_path
 from tickstack.sources.tables import read_table
@@ -150,6 +150,15 @@ def ranking_documents(spark: SparkSession, data_dir: str, as_of: str = AS_OF, ma
     return docs.select("_id", "ticker", "time", "document")
 
 
+def index_ranking(writer: BulkIndexWriter, market: Market = DEFAULT_MARKET) -> Callable[[DataFrame], None]:
+    """An index write for ``run_weekly_ranking``: ranking documents with ids from (ticker,
+    time) into the historical index, so a rerun overwrites instead of adding copies."""
+    def write(ranking: DataFrame) -> None:
+        writer.write(index_actions(ranking, market.historical_index, id_cols=["ticker", "time"]))
+
+    return write
+
+
 def run_weekly_ranking(
     spark: SparkSession,
     archive_path: str,

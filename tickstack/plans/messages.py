@@ -10,7 +10,7 @@ from tickstack.operators.partitioning import spread
 from tickstack.plans.bars import rank_last_week
 from tickstack.plans.defaults import AS_OF
 from tickstack.schemas import BAR_RECORD, TICK_RECORD
-from tickstack.sinks.snapshot import latest_snapshot
+from tickstack.sinks.snapshot import latest_snapshot, write_snapshot
 from tickstack.sources.tables import read_table
 
 
@@ -62,3 +62,11 @@ def run_payload_audit(spark: SparkSession, data_dir: str, quarantine_path: str)
         bad = quarantine(read_table(spark, data_dir, table), audit.filter(audit["source"] == table))
         bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/{table}")
     return audit
+
+
+def run_snapshots(spark: SparkSession, data_dir: str, snapshot_root: str) -> None:
+    """Replaces the stored per-symbol snapshots of both topics under ``snapshot_root``
+    (``bar_messages`` and ``tick_messages`` folders), as every run must."""
+    root = snapshot_root.rstrip("/")
+    write_snapshot(latest_bar_snapshot(spark, data_dir), f"{root}/bar_messages")
+    write_snapshot(latest_tick_snapshot(spark, data_dir), f"{root}/tick_messages")
