@@ -15,10 +15,21 @@ KINDS = {f.name: f.dataType.typeName() for f in TICK_RECORD.fields}
 INT32, INT64 = 2**31, 2**63
 
 
+def java_text(f):
+    """A decimal as Spark's JSON reader writes it into a string field (Java's rendering)."""
+    text = repr(f)
+    if "e" not in text:
+        return text
+    mantissa, exponent = text.split("e")
+    return f"{mantissa if '.' in mantissa else mantissa + '.0'}E{int(exponent)}"
+
+
 def typed(kind, v):
     if v is None or isinstance(v, bool) and kind != "string":
         return None
     if kind == "string":
+        if isinstance(v, float):
+            return java_text(v)
         return v if isinstance(v, str) else (json.dumps(v) if isinstance(v, bool) else str(v))
     if kind == "double":
         return float(v) if isinstance(v, (int, float)) else None

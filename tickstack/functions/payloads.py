@@ -4,8 +4,9 @@ Payload parsing is lenient, as a message consumer must be: an array gives one re
 element and a lone object one record; invalid JSON or an array holding a scalar or an array
 gives none; a null element or an object with no known field gives an all-null record; names
 match exactly; unknown fields are ignored; a value of the wrong JSON type nulls only that field;
-a number in a string field keeps its text.  This is how ``from_json`` behaves in its permissive
-mode with partial results.
+a number in a string field gives its text (integers digit for digit; decimals as Java renders
+the value, so 1e3 reads as "1000.0").  This is how ``from_json`` behaves in its permissive mode
+with partial results.
 """
 
 from __future__ import annotations
