@@ -55,6 +55,8 @@ values = st.one_of(
     st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.sampled_from([3000000000, -5, 0, 2**31 - 1, 2**31]),
     st.floats(allow_nan=False, allow_infinity=False, width=32).map(float).filter(lambda f: f != int(f) if abs(f) < 1e15 else False),
     st.text(alphabet="AB09:. ", max_size=6),
+    st.integers(-(2**70), 2**70),
+    st.text(max_size=4),
 )
 names = st.sampled_from(TICK_RECORD.fieldNames() + ["Ticker", "extra"])
 record = st.one_of(st.none(), st.dictionaries(names, values, max_size=5))
