@@ -105,7 +105,7 @@ def test_watermark_dedup_drops_only_repeats(spark, data_root, scratch):
     await_done(q)
     got = spark.table("dedup_watermark_test")
     batch = realtime_rows(read_parquet(spark, src, MESSAGE)).withColumn("local_date", local_date("kafka_ts", "Asia/Ho_Chi_Minh"))
-    key = ["ticker", "local_date", "total_minutes"]
+    key = ["ticker", "local_date", "id"]
     assert got.count() == batch.select(*key).distinct().count()
     assert got.select(*key).distinct().count() == got.count()
 
@@ -154,8 +154,8 @@ def test_watermark_dedup_keeps_first_and_drops_late(spark, scratch):
     os.makedirs(inbox)
 
     # Made-up tick messages: a first delivery, a repeat of the same minute, and a late one.
-    def message(offset, arrival, time, price):
-        value = f'[{{"ticker":"AAA","time":"{time}","price":{price},"total_minutes":{int(time[:2]) * 60 + int(time[3:5]) - 555}}}]'
+    def message(offset, arrival, time, price, trade):
+        value = f'[{{"ticker":"AAA","time":"{time}","price":{price},"id":"{trade}","total_minutes":{int(time[:2]) * 60 + int(time[3:5]) - 555}}}]'
         return {"key": b"AAA", "value": value.encode(), "topic": "t", "partition": 0, "offset": offset,
                 "timestamp": arrival, "timestampType": 0}
 
@@ -174,11 +174,11 @@ def test_watermark_dedup_keeps_first_and_drops_late(spark, scratch):
              .trigger(availableNow=True).start(out))
         await_done(q)
 
-    land(0, [message(1, dt.datetime(2024, 1, 10, 7, 0, tzinfo=utc), "13:30:00", 1.0),
-             message(2, dt.datetime(2024, 1, 10, 7, 5, tzinfo=utc), "14:00:00", 2.0)])
+    land(0, [message(1, dt.datetime(2024, 1, 10, 7, 0, tzinfo=utc), "13:30:00", 1.0, "t1"),
+             message(2, dt.datetime(2024, 1, 10, 7, 5, tzinfo=utc), "14:00:00", 2.0, "t2")])
     run()
-    land(1, [message(3, dt.datetime(2024, 1, 10, 7, 10, tzinfo=utc), "14:00:00", 9.0),
-             message(4, dt.datetime(2024, 1, 10, 7, 11, tzinfo=utc), "09:20:00", 3.0)])
+    land(1, [message(3, dt.datetime(2024, 1, 10, 7, 10, tzinfo=utc), "14:00:00", 2.0, "t2"),
+             message(4, dt.datetime(2024, 1, 10, 7, 11, tzinfo=utc), "09:20:00", 3.0, "t0")])
     run()
     got = sorted((r.time, r.price) for r in spark.read.parquet(out).collect())
     assert got == [("13:30:00", 1.0), ("14:00:00", 2.0)]

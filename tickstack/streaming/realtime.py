@@ -141,7 +141,12 @@ def realtime_tick_index(spark: SparkSession, data_dir: str, market: Market = DEF
     return read_index_state(spark, f"{run}/index_rows").select(*REALTIME_COLUMNS, "local_date")
 
 
-def dedup_within_watermark(rows: DataFrame, delay: str = "1 hour", key: Sequence[str] = DOC_KEY) -> DataFrame:
+# A repeated tick record is the same vendor trade delivered again, by an overlapping poll or a
+# producer retry.
+RECORD_KEY = ("ticker", "local_date", "id")
+
+
+def dedup_within_watermark(rows: DataFrame, delay: str = "1 hour", key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Drops repeated tick records inside the stream: a record whose ``key`` was already seen
     within ``delay`` of event time is dropped.  Opt-in, because rows later than the watermark
     are dropped too."""
