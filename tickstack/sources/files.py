@@ -36,6 +36,6 @@ def stream_parquet(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     status = _status(spark, path)
     if status is not None and status.isFile():
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
