@@ -68,3 +68,20 @@ def test_hot_day_is_ranked_without_one_task_holding_it(spark):
         assert_same_rows(ranked.select("ticker", "rank_in_day").collect(), want.select("ticker", "rank_in_day").collect(), "hot day")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_copies_of_one_trade_are_combined_before_the_shuffle(spark):
+    from tickstack.plans.trades import distinct_trades_of
+
+    # One made-up trade landed by 200,000 overlapping polls, plus a few other trades.
+    copies = spark.range(0, 200_000, numPartitions=8).select(
+        F.col("id").alias("seq"), F.col("id").alias("poll_id"), F.lit("HOT").alias("ticker"),
+        F.lit(dt.date(2024, 1, 10)).alias("trade_date"), F.lit("09:15:01").alias("time"),
+        F.lit(25.1).alias("price"), F.lit(100).cast("long").alias("volume"), F.lit("Buy").alias("match_type"),
+        F.when(F.col("id") < 199_995, F.lit("T1")).otherwise(F.format_string("T%d", "id")).alias("id"),
+        F.timestamp_seconds(F.col("id")).alias("fetched_at"),
+    )
+    out = distinct_trades_of(copies)
+    assert "partial_min" in out._jdf.queryExecution().executedPlan().toString()
+    rows = {r.id: r for r in out.collect()}
+    assert len(rows) == 6 and rows["T1"].polls == 199_995 and rows["T1"].seq == 0
