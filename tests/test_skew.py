@@ -30,8 +30,14 @@ def rows_per_task(df):
     return [r["n"] for r in hot.groupBy("task").agg(F.count(F.lit(1)).alias("n"), F.sum("prevPriceChange")).collect()]
 
 
+# As on a large input: the rows are far above the broadcast limit, the small tables below it.
+LARGE_INPUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+               "spark.sql.autoBroadcastJoinThreshold": "1m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m"}
+
+
 def test_hot_poll_is_spread_over_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for k, v in LARGE_INPUT.items():
+        spark.conf.set(k, v)
     try:
         trades = made_up_trades(spark)
         moved = tk.with_prev_price_change(trades, chunk=10_000)
@@ -44,13 +50,16 @@ def test_hot_poll_is_spread_over_tasks(spark):
         assert plain_tasks == [300_000]
         assert_same_rows(moved.select("seq", "prevPriceChange").collect(), plain.select("seq", "prevPriceChange").collect(), "hot poll")
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        for k in LARGE_INPUT:
+            spark.conf.unset(k)
 
 
 def test_hot_day_is_ranked_without_one_task_holding_it(spark):
     from tickstack.operators.ranking import rank_desc
 
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = LARGE_INPUT
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         # 200,000 made-up bars on one day, a few on another; changes repeat, so ranks tie.
         bars = spark.range(0, 200_000, numPartitions=8).select(
@@ -60,14 +69,16 @@ def test_hot_day_is_ranked_without_one_task_holding_it(spark):
         ).repartition(8, "ticker")
         ranked = rank_desc(bars, ["date_only"], "daily_pct_change", "rank_in_day")
         hot = ranked.filter(F.col("date_only") == dt.date(2024, 1, 8)).select(F.spark_partition_id().alias("task"), "rank_in_day")
-        per_task = [r["n"] for r in hot.groupBy("task").agg(F.count(F.lit(1)).alias("n"), F.max("rank_in_day")).collect()]
+        g = hot.groupBy("task").agg(F.count(F.lit(1)).alias("n"), F.max("rank_in_day"))
+        per_task = [r["n"] for r in g.collect()]
         assert len(per_task) > 1 and max(per_task) < 100_000
 
         w = Window.partitionBy("date_only").orderBy(F.col("daily_pct_change").desc_nulls_last())
         want = bars.withColumn("rank_in_day", F.rank().over(w))
         assert_same_rows(ranked.select("ticker", "rank_in_day").collect(), want.select("ticker", "rank_in_day").collect(), "hot day")
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        for k in settings:
+            spark.conf.unset(k)
 
 
 def test_copies_of_one_trade_are_combined_before_the_shuffle(spark):
