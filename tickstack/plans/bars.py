@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstack.functions.times import bar_event_time, last_week_range, time_text_between, utc_date
 from tickstack.market import DEFAULT_MARKET, Market
@@ -93,8 +94,10 @@ def weekly_ranking_universe(
 
 def weekly_ranking_backfill(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """The weekly ranking of every week in the archive at once, with each bar's ``week_start``;
-    Sundays and unparsable times drop."""
-    bars = dd.dedup_bars(load_archive(spark, data_dir)).transform(rk.with_bar_time).transform(rk.filter_week_days)
+    Sundays and unparsable times drop, before the dedup shuffle (a bar's date depends only on its
+    key)."""
+    dated = load_archive(spark, data_dir).filter(F.weekday(utc_date(bar_event_time("time"))) <= 5)
+    bars = dd.dedup_bars(dated).transform(rk.with_bar_time)
     return (
         bars.transform(rk.with_returns, market)
         .transform(rk.rank_in_day)
