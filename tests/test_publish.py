@@ -184,3 +184,35 @@ def test_folder_transport_retry_replaces_its_requests(scratch):
         send('{"index":{}}\n{"a":1}\n')
         send('{"index":{}}\n{"a":2}\n')
     assert sorted(os.listdir(target)) == ["request-write-00003-000000.ndjson", "request-write-00003-000001.ndjson"]
+
+
+def test_http_transport_posts_ndjson_bulk_bodies(monkeypatch):
+    import io
+    import urllib.request
+
+    from tickstack.sinks.index import HttpTransport
+
+    seen = {}
+
+    # A made-up index endpoint and credential; urlopen is replaced, nothing is sent.
+    def fake_urlopen(req, timeout):
+        seen.update(url=req.full_url, method=req.get_method(), headers=dict(req.header_items()), body=req.data, timeout=timeout)
+        return io.BytesIO(b'{"errors": false, "items": [{"index": {"status": 201}}]}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    send = HttpTransport("https://index.example:9200/", headers={"Authorization": "ApiKey made-up"}, timeout=5)("t-00000")
+    response = send('{"index":{"_index":"stock_realtime"}}\n{"ticker":"AAA"}\n')
+    assert response["errors"] is False
+    assert seen["url"] == "https://index.example:9200/_bulk" and seen["method"] == "POST" and seen["timeout"] == 5
+    assert seen["headers"]["Content-type"] == "application/x-ndjson" and seen["headers"]["Authorization"] == "ApiKey made-up"
+    assert seen["body"].decode().endswith("\n")
+
+
+def test_kafka_topic_write_asks_for_the_kafka_sink(spark):
+    from pyspark.errors import AnalysisException
+
+    from tickstack.sinks.topics import as_messages, write_topic
+
+    messages = as_messages(spark.createDataFrame([(b"AAA", b"[]")], "key binary, value binary"), "topic_stock_realtime")
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        write_topic(messages, topic="topic_stock_realtime", bootstrap_servers="broker:9092")
