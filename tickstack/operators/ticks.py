@@ -81,8 +81,8 @@ def first_per_minute(
     trades: DataFrame, partition: Sequence[str] = POLL, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Keeps the least row in ``order`` of each ``partition`` and ``total_minutes`` (a null
-    minute is one group of its own).  When the input is already partitioned by ``partition``,
-    as after ``with_prev_price_change``, this adds no shuffle."""
+    minute is one group of its own).  An aggregate with map-side combining: each task reduces
+    its rows to one per minute before the shuffle, so a busy minute is never gathered whole."""
     return keep_least(trades, [*partition, "total_minutes"], list(order))
 
 

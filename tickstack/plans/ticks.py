@@ -58,8 +58,8 @@ def last_week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_minute_ticks(ticks: DataFrame) -> DataFrame:
     """One message per poll: key = ticker, value = the poll's kept ticks in seq order, and
-    ``fetched_at`` the poll's arrival.  Grouping by the poll keeps the partitioning of the
-    tick window, so packing adds no shuffle."""
+    ``fetched_at`` the poll's arrival.  After thinning a poll holds at most one tick per minute,
+    so each message stays bounded however many trades the poll had."""
     return pack_records(
         ticks, list(tk.POLL), "seq", TICK_MESSAGE_FIELDS, extra={"fetched_at": F.max("fetched_at")}
     )
