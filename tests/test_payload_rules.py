@@ -4,6 +4,7 @@ surrounding white space.  All payloads are made up by the generator."""
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -16,12 +17,14 @@ INT32, INT64 = 2**31, 2**63
 
 
 def java_text(f):
-    """A decimal as Spark's JSON reader writes it into a string field (Java's rendering)."""
-    text = repr(f)
-    if "e" not in text:
-        return text
-    mantissa, exponent = text.split("e")
-    return f"{mantissa if '.' in mantissa else mantissa + '.0'}E{int(exponent)}"
+    """A decimal as Spark's JSON reader writes it into a string field, which is Java's rendering:
+    plain from 1e-3 up to 1e7, otherwise d.dddEn, with the shortest digits."""
+    if f == 0.0 or 1e-3 <= abs(f) < 1e7:
+        return repr(f)
+    sign, digits, exponent = Decimal(repr(f)).as_tuple()
+    shown = "".join(map(str, digits)).rstrip("0") or "0"
+    power = len(digits) + exponent - 1
+    return ("-" if sign else "") + shown[0] + "." + (shown[1:] or "0") + "E" + str(power)
 
 
 def typed(kind, v):
@@ -70,6 +73,22 @@ payload = st.one_of(
 )
 
 
+def test_java_rendering_of_decimals():
+    cases = {9.925471555760623e-11: "9.925471555760623E-11", 0.0005: "5.0E-4", 10000000.5: "1.00000005E7",
+             1.5e20: "1.5E20", -2.5e-7: "-2.5E-7", 0.001: "0.001", 1234.5: "1234.5", 0.0: "0.0"}
+    assert {f: java_text(f) for f in cases} == cases
+
+
+def test_spark_renders_decimals_in_string_fields_that_way(spark):
+    floats = [9.925471555760623e-11, 0.0005, 10000000.5, 1.5e20, -2.5e-7, 0.001, 1234.5, 0.1, 123456789.25]
+    arrival = dt.datetime(2024, 1, 10, 7, 46, tzinfo=dt.timezone.utc)
+    msgs = spark.createDataFrame(
+        [(b"K", json.dumps([{"ticker": f}]).encode(), "t", 0, i, arrival, 0) for i, f in enumerate(floats)], MESSAGE
+    )
+    got = {r.offset: r.ticker for r in flatten_messages(msgs, TICK_RECORD, with_position=True).collect()}
+    assert got == {i: java_text(f) for i, f in enumerate(floats)}
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(payload, min_size=1, max_size=12))
 def test_flattening_follows_the_rules(spark, texts):
