@@ -22,14 +22,16 @@ MODULES = (bars, quotes, ticks, messages, trades, index, archive, realtime, publ
 
 
 def jobs() -> dict:
-    """Every public function of the job modules that takes ``(spark, data_dir)``."""
+    """Every public function of the job modules that takes ``(spark, data_dir)`` and needs
+    nothing else (its other settings have defaults)."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            takes_data = [p.name for p in params[:2]] == ["spark", "data_dir"]
+            if takes_data and all(p.default is not inspect.Parameter.empty for p in params[2:]):
                 found[name] = fn
     return dict(sorted(found.items()))
 
