@@ -15,12 +15,14 @@ from tickstack.schemas import RANKING_COLUMNS, TICK_MESSAGE_FIELDS
 from tickstack.sinks.index import BulkIndexWriter, FolderTransport, index_actions, read_requests
 
 
-def sf(data_root):
-    return os.path.join(data_root, "sf0.01")
+def sf(data_root, folder="sf0.01"):
+    path = os.path.join(data_root, folder)
+    return path if os.path.isdir(path) else os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
 
 
-def test_minute_tick_messages_round_trip(spark, data_root):
-    d = sf(data_root)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_minute_tick_messages_round_trip(spark, data_root, folder):
+    d = sf(data_root, folder)
     msgs = ticks.publish_minute_ticks(spark, d).collect()
     rows = ticks.minute_ticks(spark, d).collect()
     by_poll = {}
@@ -70,8 +72,9 @@ def weekly_bars_by_hand(data_dir):
     return out
 
 
-def test_daily_bar_messages_match_plain_python(spark, data_root):
-    d = sf(data_root)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_bar_messages_match_plain_python(spark, data_root, folder):
+    d = sf(data_root, folder)
     got = {bytes(m.key).decode(): parsed_json(m.value) for m in quotes.publish_daily_bars(spark, d).collect()}
     want = weekly_bars_by_hand(d)
     assert set(got) == set(want)
@@ -86,8 +89,9 @@ def test_daily_bar_messages_match_plain_python(spark, data_root):
                     assert g[k] == w[k]
 
 
-def test_ranking_from_quotes_ranks_published_bars(spark, data_root):
-    d = sf(data_root)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ranking_from_quotes_ranks_published_bars(spark, data_root, folder):
+    d = sf(data_root, folder)
     out = quotes.ranking_from_quotes(spark, d).collect()
     want = weekly_bars_by_hand(d)
     assert len(out) == sum(len(v) for v in want.values())
@@ -95,7 +99,7 @@ def test_ranking_from_quotes_ranks_published_bars(spark, data_root):
     for r in out:
         days.setdefault(r.date_only, []).append(r)
         assert r.kafka_ts is not None
-        pct = None if not r.open else _half_up((r.close - r.open) / r.open * 100, 2)
+        pct = None if not r.open or r.close is None else _half_up((r.close - r.open) / r.open * 100, 2)
         assert r.daily_pct_change == pct
     for rows in days.values():
         for r in rows:
