@@ -107,15 +107,16 @@ def test_ranking_from_quotes_ranks_published_bars(spark, data_root, folder):
             assert r.rank_in_day == better + 1
 
 
-def test_bulk_lines_are_the_ranking(spark, data_root):
-    d = sf(data_root)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bulk_lines_are_the_ranking(spark, data_root, folder):
+    d = sf(data_root, folder)
     ranking = {(r.ticker, r.time): r for r in bars.weekly_ranking(spark, d).collect()}
     lines = bars.bulk_index_lines(spark, d).collect()
     assert len(lines) == len(ranking)
     for line in lines:
         assert json.loads(line.action) == {"index": {"_index": "stock_historical"}}
         doc = json.loads(line.document)
-        row = ranking[(doc["ticker"], doc["time"])]
+        row = ranking[(doc.get("ticker"), doc["time"])]
         for c in RANKING_COLUMNS:
             v = row[c]
             if v is None:
@@ -128,8 +129,9 @@ def test_bulk_lines_are_the_ranking(spark, data_root):
                 assert doc[c] == v
 
 
-def test_document_ids_are_stable_and_distinct(spark, data_root):
-    d = sf(data_root)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_document_ids_are_stable_and_distinct(spark, data_root, folder):
+    d = sf(data_root, folder)
     first = {(r.ticker, r.time): r._id for r in bars.ranking_documents(spark, d).collect()}
     second = {(r.ticker, r.time): r._id for r in bars.ranking_documents(spark, d).collect()}
     assert first == second
