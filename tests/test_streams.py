@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from helpers import assert_same_rows, parsed_json
 from tickstack.operators.messages import flatten_messages
@@ -52,8 +53,12 @@ def test_archive_restart_appends_only_new_files(spark, data_root, scratch):
     assert_same_rows(read_json_archive(spark, archive).collect(), want, "archive")
 
 
-def test_tick_publisher_stream_equals_batch_across_restarts(spark, data_root, scratch):
-    src = os.path.join(data_root, "sf0.01", "trades.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tick_publisher_stream_equals_batch_across_restarts(spark, data_root, scratch, folder):
+    base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        base = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    src = os.path.join(base, "trades.parquet")
     parts = split_table(src, "poll_id", 3)
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
@@ -62,7 +67,7 @@ def test_tick_publisher_stream_equals_batch_across_restarts(spark, data_root, sc
         arrive(inbox, i, part)
         await_done(start_publisher(stream_parquet(spark, inbox, TRADES), topic, snap, checkpoint, None))
     got = {r.poll_id: (bytes(r.key), parsed_json(r.value)) for r in read_published(spark, topic).collect()}
-    want = {r.poll_id: (bytes(r.key), parsed_json(r.value)) for r in ticks.publish_minute_ticks(spark, os.path.join(data_root, "sf0.01")).collect()}
+    want = {r.poll_id: (bytes(r.key), parsed_json(r.value)) for r in ticks.publish_minute_ticks(spark, base).collect()}
     assert got == want
     published = spark.read.parquet(topic)
     latest = {r.ticker: r for r in read_tick_snapshot(spark, snap).collect()}
