@@ -34,8 +34,12 @@ def arrive(inbox, i, table):
     pq.write_table(table, os.path.join(inbox, f"part-{i}.parquet"))
 
 
-def test_archive_restart_appends_only_new_files(spark, data_root, scratch):
-    src = os.path.join(data_root, "sf0.01", "bar_messages.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_restart_appends_only_new_files(spark, data_root, scratch, folder):
+    base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        base = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    src = os.path.join(base, "bar_messages.parquet")
     parts = split_table(src, "offset", 2)
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
