@@ -206,3 +206,22 @@ def test_parquet_archive_partitioned_by_date(spark, data_root, scratch):
     start, end = last_week_range("2024-03-06")
     week = read_archive(spark, archive, dates=(start, end)).collect()
     assert week and all(r.time is not None and start.isoformat() <= r.time[:10] <= end.isoformat() for r in week)
+
+
+def test_rewrite_json_archive_into_partitioned_parquet(spark, data_root, scratch):
+    from pyspark.errors import AnalysisException
+
+    from tickstack.functions.times import last_week_range
+    from tickstack.plans.bars import rank_last_week
+    from tickstack.sinks.archive import rewrite_archive
+    from tickstack.sources.archive import read_archive
+
+    d = os.path.join(data_root, "sf0.01")
+    source, target = os.path.join(scratch, "json"), os.path.join(scratch, "parquet")
+    await_done(start_archive(stream_parquet(spark, os.path.join(d, "bar_messages.parquet"), MESSAGE), source, os.path.join(scratch, "ck"), None))
+    rewrite_archive(spark, source, target)
+    assert_same_rows(read_archive(spark, target).collect(), read_json_archive(spark, source).collect(), "rewritten archive")
+    week = read_archive(spark, target, dates=last_week_range("2024-03-06"))
+    assert_same_rows(rank_last_week(week, "2024-03-06").collect(), rank_last_week(read_json_archive(spark, source), "2024-03-06").collect(), "ranking")
+    with pytest.raises(AnalysisException):
+        rewrite_archive(spark, source, target)
