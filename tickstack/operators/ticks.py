@@ -45,6 +45,8 @@ def with_prev_price_change(
     ranges of ``chunk`` values of the integral ``order`` column, the lag is taken within each
     range, and the first row of a range takes the last price of the partition's previous range
     from a table with one row per range.  A partition of ordinary size is a single range."""
+    # Ranges only need to be contiguous and in order: a floor of the rounded quotient never
+    # decreases as the order value grows, so results do not depend on where a range ends.
     # Plain (not null-safe) equality on these keys keeps the rows' own partitioning for the
     # join: the struct key compares null fields as equal, and a null order value gets the
     # lowest range, as it sorts first.
