@@ -13,6 +13,9 @@ Layout:
 * ``sinks``      writers for topics, the archive, snapshots and the search index
 * ``plans``      the batch jobs, each a function of ``(spark, data_dir)``
 * ``streaming``  the Structured Streaming jobs
+* ``market``, ``schemas``, ``workspace``  exchange settings, declared schemas, shared folders
+
+``python -m tickstack --list`` lists the jobs the command line can run.
 """
 
 from tickstack.market import Market, DEFAULT_MARKET
