@@ -225,3 +225,33 @@ def test_rewrite_json_archive_into_partitioned_parquet(spark, data_root, scratch
     assert_same_rows(rank_last_week(week, "2024-03-06").collect(), rank_last_week(read_json_archive(spark, source), "2024-03-06").collect(), "ranking")
     with pytest.raises(AnalysisException):
         rewrite_archive(spark, source, target)
+
+
+def test_compacted_index_state_equals_the_full_read(spark, data_root, scratch):
+    from tickstack.streaming.common import await_done as wait
+    from tickstack.streaming.realtime import compact_index, keyed_tick_rows, read_index_state, upsert_sink
+
+    src = os.path.join(data_root, "sf0.01", "tick_messages.parquet")
+    parts = split_table(src, "offset", 3)
+    inbox, store, checkpoint = (os.path.join(scratch, n) for n in ("inbox", "store", "ck"))
+    os.makedirs(inbox)
+    full = None
+
+    def run():
+        sink = upsert_sink(store)
+        query = (stream_parquet(spark, inbox, MESSAGE).writeStream
+                 .foreachBatch(lambda batch, batch_id: sink(keyed_tick_rows(batch), batch_id))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        wait(query)
+
+    for i, part in enumerate(parts):
+        arrive(inbox, i, part)
+        run()
+        if i == 1:
+            assert compact_index(spark, store) is not None
+            assert compact_index(spark, store) == compact_index(spark, store)
+    full = read_index_state(spark, store).collect()
+    rows = keyed_tick_rows(read_parquet(spark, src, MESSAGE))
+    from tickstack.streaming.realtime import last_written
+    assert_same_rows(full, last_written(rows).collect(), "compacted plus later batches")
+    assert os.path.isdir(os.path.join(store, "_compacted"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -56,10 +57,50 @@ def table_sink(path: str) -> BatchSink:
     return write
 
 
-def read_batches(spark, path: str, schema) -> DataFrame:
-    """All micro-batches a ``table_sink`` wrote (empty when none was)."""
-    from tickstack.sources.files import path_exists
+def _child_numbers(spark, path: str, prefix: str) -> list[int]:
+    """The N of every ``<prefix>N`` folder directly under ``path``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
 
-    if not path_exists(spark, path):
+
+def read_batches(spark, path: str, schema, after: int | None = None) -> DataFrame:
+    """All micro-batches a ``table_sink`` wrote (empty when none was); with ``after``, only
+    batches with a greater id, which the scan prunes by folder."""
+    if not _child_numbers(spark, path, "batch_id="):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    batches = spark.read.parquet(path)
+    if after is not None:
+        batches = batches.filter(F.col("batch_id") > F.lit(after))
+    return batches.drop("batch_id")
+
+
+def read_resolved(spark, path: str, schema, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The resolved state of a per-batch store: the newest compacted state, if any, plus the
+    batches written after it, resolved together."""
+    compactions = _child_numbers(spark, f"{path.rstrip('/')}/_compacted", "upto=")
+    if not compactions:
+        return resolve(read_batches(spark, path, schema))
+    upto = compactions[-1]
+    base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/_compacted/upto={upto}")
+    return resolve(base.unionByName(read_batches(spark, path, schema, after=upto).select(*schema.fieldNames())))
+
+
+def compact(spark, path: str, schema, resolve: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Writes the resolved state of every batch so far to ``_compacted/upto=N`` (N the newest
+    batch id), so later reads scan that state and newer batches only.  Nothing is deleted.
+    Returns N, or None when there is no batch."""
+    batches = _child_numbers(spark, path, "batch_id=")
+    if not batches:
+        return None
+    upto = batches[-1]
+    done = _child_numbers(spark, f"{path.rstrip('/')}/_compacted", "upto=")
+    if done and done[-1] >= upto:
+        return done[-1]
+    state = read_resolved(spark, path, schema, resolve)
+    state.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/_compacted/upto={upto}")
+    return upto

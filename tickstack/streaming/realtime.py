@@ -18,7 +18,9 @@ from tickstack.schemas import REALTIME_COLUMNS, TICK_RECORD
 from tickstack.sinks.index import BulkIndexWriter, FolderTransport, index_actions
 from tickstack.sources.tables import stream_table
 from tickstack.sources.topics import read_topic
-from tickstack.streaming.common import BatchSink, await_done, console_sink, fan_out, read_batches, table_sink, with_trigger
+from tickstack.streaming.common import (
+    BatchSink, await_done, compact, console_sink, fan_out, read_batches, read_resolved, table_sink, with_trigger,
+)
 from tickstack.workspace import run_dir
 
 DOC_KEY = ("ticker", "local_date", "total_minutes")
@@ -122,8 +124,14 @@ def upsert_sink(path: str, writer: BulkIndexWriter | None = None, index: str = D
 
 
 def read_index_state(spark: SparkSession, path: str) -> DataFrame:
-    """Final state of the upserted index: the last-written row of every document id."""
-    return last_written(read_batches(spark, path, INDEXED_SCHEMA))
+    """Final state of the upserted index: the last-written row of every document id (from the
+    newest compaction plus the batches after it)."""
+    return read_resolved(spark, path, INDEXED_SCHEMA, last_written)
+
+
+def compact_index(spark: SparkSession, path: str) -> int | None:
+    """Stores the index's resolved state so later reads skip the batches it covers."""
+    return compact(spark, path, INDEXED_SCHEMA, last_written)
 
 
 def realtime_tick_index(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
