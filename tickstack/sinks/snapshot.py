@@ -28,5 +28,8 @@ def latest_snapshot(messages: DataFrame, record: T.StructType) -> DataFrame:
 
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Replaces the stored snapshot at ``path`` with ``snapshot`` (JSON lines)."""
-    snapshot.write.mode("overwrite").json(path)
+    """Replaces the stored snapshot at ``path`` with ``snapshot`` (JSON lines, instants to the
+    microsecond in UTC)."""
+    from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS
+
+    snapshot.write.mode("overwrite").options(**ARCHIVE_JSON_OPTIONS).json(path)
