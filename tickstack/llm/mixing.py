@@ -67,7 +67,7 @@ def mix_sources(docs: DataFrame, row: Column, quality: Column | None = None, wei
         row.alias("row"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         quality.alias("quality"), "doc_id")
     # The order of uniform draws to the power 1 / quality is that of exponential keys / quality.
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 11) + 1) / F.lit(float(2**53))
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 1) / F.lit(float(2**53))
     rows = (rows.withColumn("place", 1 - F.pow(uniform, 1 / F.col("quality")))
             .withColumn("slot", F.floor(F.col("place") * SLOTS)).drop("doc_id", "quality"))
 
