@@ -12,8 +12,8 @@ documents sorted.
 
 Defined cases: a null or blank text has size 0 and is never taken; a null source is a source of its
 own, last in order; documents with equal keys are taken smallest size first; rows that repeat a
-``doc_id`` are separate documents; a null, zero or negative quality counts as 1; an empty table
-gives an empty result.
+``doc_id`` are separate documents; a null quality counts as 1, one of zero or less as very little;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, row: Column, quality: Column | None = None, wei
     """One row per document of ``docs``: ``row`` (what the caller wants to keep of it), ``size`` in
     words, ``source_size``, its source's ``target`` and ``taken``, the words that the mix takes of
     it, repeats counted."""
-    quality = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
+    quality = F.lit(1.0) if quality is None else F.greatest(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1e-6))
     rows = docs.select(
         row.alias("row"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         quality.alias("quality"), "doc_id")
