@@ -140,8 +140,7 @@ def test_date_partitioned_archive_prunes_and_ranks_the_same(spark, data_root, sc
     d = os.path.join(data_root, "sf0.01")
     archive, checkpoint = os.path.join(scratch, "archive"), os.path.join(scratch, "checkpoint")
     src = stream_parquet(spark, os.path.join(d, "bar_messages.parquet"), MESSAGE)
-    await_done(start_archive(src, archive, checkpoint, None, partition_by_date=True))
-    assert any(n.startswith("bar_date=") for n in os.listdir(archive))
+    await_done(start_archive(src, archive, checkpoint, None))
     whole = read_archive(spark, archive, "json")
     assert whole.columns == read_json_archive(spark, archive).columns
     assert_same_rows(whole.collect(), flatten_messages(read_parquet(spark, os.path.join(d, "bar_messages.parquet"), MESSAGE), BAR_RECORD).collect(), "partitioned archive")
@@ -200,7 +199,7 @@ def test_parquet_archive_partitioned_by_date(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.01")
     src_path = os.path.join(d, "bar_messages.parquet")
     archive, checkpoint = os.path.join(scratch, "archive"), os.path.join(scratch, "checkpoint")
-    await_done(start_archive(stream_parquet(spark, src_path, MESSAGE), archive, checkpoint, None, fmt="parquet", partition_by_date=True))
+    await_done(start_archive(stream_parquet(spark, src_path, MESSAGE), archive, checkpoint, None, fmt="parquet"))
     rows = flatten_messages(read_parquet(spark, src_path, MESSAGE), BAR_RECORD)
     assert_same_rows(read_archive(spark, archive).collect(), rows.collect(), "parquet archive")
     start, end = last_week_range("2024-03-06")
@@ -209,8 +208,6 @@ def test_parquet_archive_partitioned_by_date(spark, data_root, scratch):
 
 
 def test_rewrite_json_archive_into_partitioned_parquet(spark, data_root, scratch):
-    from pyspark.errors import AnalysisException
-
     from tickstack.functions.times import last_week_range
     from tickstack.plans.bars import rank_last_week
     from tickstack.sinks.archive import rewrite_archive
@@ -223,7 +220,7 @@ def test_rewrite_json_archive_into_partitioned_parquet(spark, data_root, scratch
     assert_same_rows(read_archive(spark, target).collect(), read_json_archive(spark, source).collect(), "rewritten archive")
     week = read_archive(spark, target, dates=last_week_range("2024-03-06"))
     assert_same_rows(rank_last_week(week, "2024-03-06").collect(), rank_last_week(read_json_archive(spark, source), "2024-03-06").collect(), "ranking")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         rewrite_archive(spark, source, target)
 
 
@@ -274,3 +271,116 @@ def test_compacted_tick_snapshot_equals_the_full_read(spark, data_root, scratch)
     published = spark.read.parquet(topic)
     want = {r.ticker: (r.fetched_at, [tuple(x) for x in r.records]) for r in latest_tick_snapshot(spark, _as_topic_dir(spark, published, scratch)).collect()}
     assert {t: v[0] for t, v in after.items()} == {t: v[0] for t, v in want.items()}
+
+
+def copies(rows):
+    return sorted((r.ticker or "", r.time or "", r.close or 0.0, str(r.kafka_ts)) for r in rows.collect())
+
+
+def test_one_archive_keeps_the_rows_of_every_writer(spark, data_root, scratch):
+    """A stream, a backfill, a rewrite and the stream going on into the new archive: every row once."""
+    from tickstack.sinks.archive import rewrite_archive, write_archive
+    from tickstack.sources.archive import read_archive
+
+    src = os.path.join(data_root, "sf0.01", "bar_messages.parquet")
+    parts = split_table(src, "offset", 3)
+    inbox, old, new, checkpoint = (os.path.join(scratch, n) for n in ("inbox", "old", "new", "ck"))
+    os.makedirs(inbox)
+    arrive(inbox, 0, parts[0])
+    await_done(start_archive(stream_parquet(spark, inbox, MESSAGE), old, checkpoint, None))
+    pq.write_table(parts[1], os.path.join(scratch, "history.parquet"))
+    write_archive(flatten_messages(read_parquet(spark, os.path.join(scratch, "history.parquet"), MESSAGE), BAR_RECORD), old, "json")
+    rewrite_archive(spark, old, new, "json", "parquet")
+    arrive(inbox, 1, parts[2])
+    for _ in range(2):  # the second start finds nothing new
+        await_done(start_archive(stream_parquet(spark, inbox, MESSAGE), new, checkpoint, None, fmt="parquet"))
+    whole = flatten_messages(read_parquet(spark, src, MESSAGE), BAR_RECORD)
+    assert copies(read_archive(spark, new)) == copies(whole)
+    # Another stream of its own counts its batches from 0 too.
+    await_done(start_archive(stream_parquet(spark, inbox, MESSAGE), new, checkpoint + "2", None, fmt="parquet"))
+    assert read_archive(spark, new).count() > whole.count()
+    # A load that broke off is not read.
+    os.remove(os.path.join(new, next(n for n in os.listdir(new) if n.endswith("-0")), "_SUCCESS"))
+    assert read_archive(spark, new).count() < whole.count() * 2
+
+
+def test_impossible_dates_stay_text(spark, scratch):
+    import datetime as dt
+
+    from tickstack.plans.bars import run_weekly_ranking
+    from tickstack.schemas import ARCHIVE
+    from tickstack.sinks.archive import write_archive
+    from tickstack.sources.archive import read_archive
+
+    at = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    times = ["2024-99-99 00:00:00", "2024-02-27 00:00:00", "2024-01-02 00:00:00", None, "not a time"]
+    write_archive(spark.createDataFrame([("AAA", t, 1.0, 1.0, 1.0, 2.0, 5, at) for t in times], ARCHIVE), scratch + "/a")
+    assert {r.time for r in read_archive(spark, scratch + "/a").collect()} == set(times)
+    assert [r.time for r in run_weekly_ranking(spark, scratch + "/a", "2024-03-06").collect()] == [times[1]]
+
+
+def test_broken_off_writes_are_ignored_and_made_again(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tickstack.streaming.common import compact, read_resolved, table_sink
+
+    newest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, v long")
+    schema, store = rows(("a", 1)).schema, f"{scratch}/store"
+    state = lambda: dict(map(tuple, read_resolved(spark, store, schema, newest).collect()))
+    sink = table_sink(store)
+    sink(rows(("a", 1), ("b", 1)), 0)
+    sink(rows(("a", 2)), 1)
+    os.makedirs(f"{store}/_compacted/upto=1")  # a compaction that died before its end
+    assert state() == {"a": 2, "b": 1}
+    sink(rows(("c", 3)), 2)
+    os.remove(f"{store}/batch_id=2/_SUCCESS")  # a batch that is still being written
+    assert state() == {"a": 2, "b": 1}
+    assert compact(spark, store, schema, newest) == 1 and state() == {"a": 2, "b": 1}
+    sink(rows(("c", 3)), 2)
+    assert state() == {"a": 2, "b": 1, "c": 3}
+    assert compact(spark, store, schema, newest) == 2 and compact(spark, store, schema, newest) == 2
+    assert state() == {"a": 2, "b": 1, "c": 3}
+
+
+def test_snapshot_tie_goes_to_the_later_poll(spark, scratch):
+    import datetime as dt
+
+    from tickstack.streaming.publisher import publish_batch
+
+    at = dt.datetime(2024, 1, 10, 3, tzinfo=dt.timezone.utc)
+    trade = lambda poll, price: spark.createDataFrame([(poll, poll, "AAA", dt.date(2024, 1, 10), "09:20:00", price, 1, "Buy", "x", at)], TRADES)
+    publish = publish_batch(f"{scratch}/topic", f"{scratch}/snap")
+    publish(trade(9, 2.0), 0)
+    publish(trade(8, 1.0), 1)
+    assert [(r.poll_id, r.records[0].price) for r in read_tick_snapshot(spark, f"{scratch}/snap").collect()] == [(9, 2000.0)]
+
+
+def test_stream_dedup_keeps_trades_without_an_id(spark, scratch):
+    import datetime as dt
+
+    at = dt.datetime(2024, 1, 10, 3, tzinfo=dt.timezone.utc)
+    cols = "ticker string, local_date string, id string, time string, price double, volume long, match_type string, total_minutes int, event_time timestamp"
+    rows = [("A", "d", i, "09:20:00", p, 1, "Buy", 5, at) for i, p in ((None, 1.0), (None, 2.0), (None, 2.0), ("x", 1.0), ("x", 1.0))]
+    spark.createDataFrame(rows, cols).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(cols).parquet(f"{scratch}/in")
+    await_done(dedup_within_watermark(stream).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
+               .trigger(availableNow=True).start(f"{scratch}/out"))
+    assert sorted((r.id or "", r.price) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("", 1.0), ("", 2.0), ("x", 1.0)]
+
+
+def test_backlog_in_several_batches_gives_the_same_index(spark, data_root, scratch):
+    from tickstack.market import DEFAULT_MARKET
+    from tickstack.streaming.realtime import read_index_state, start_upserts, upsert_sink
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for i, part in enumerate(split_table(os.path.join(data_root, "sf0.001", "tick_messages.parquet"), "offset", 3)):
+        arrive(inbox, i, part)
+    states = []
+    for files in (1, 10):
+        store = f"{scratch}/store{files}"
+        await_done(start_upserts(stream_parquet(spark, inbox, MESSAGE, files), [upsert_sink(store)], f"{scratch}/ck{files}", None, DEFAULT_MARKET))
+        assert len([n for n in os.listdir(store) if n.startswith("batch_id=")]) == (3 if files == 1 else 1)
+        states.append(read_index_state(spark, store).collect())
+    assert_same_rows(*states, "batches")

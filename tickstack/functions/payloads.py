@@ -5,12 +5,13 @@ element and a lone object one record; invalid JSON or an array holding a scalar
 gives none; a null element or an object with no known field gives an all-null record; names
 match exactly; unknown fields are ignored; a value of the wrong JSON type nulls only that field;
 a number in a string field gives its text (integers digit for digit; decimals as Java renders
-the value, so 1e3 reads as "1000.0").  This is how ``from_json`` behaves in its permissive mode
-with partial results.
+the value, so 1e3 reads as "1000.0").  Text after the JSON value makes the payload invalid.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +26,36 @@ def payload_text(value: Column | str = "value") -> Column:
     return _col(value).cast("string")
 
 
+# Plain JSON only: no single quotes, and neither a bare NaN nor one in quotes is a number.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Text that a string field may have got from an object, an array or a boolean.
+_NO_TEXT = r"\A([\[{]|true\z|false\z)"
+
+
 def parse_records(text: Column | str, record: T.StructType) -> Column:
     """Array of ``record`` structs from JSON text; null when the payload yields nothing.
     Null elements become records whose fields are all null."""
-    arr = F.from_json(_col(text), T.ArrayType(record), {"mode": "PERMISSIVE"})
+    text = _col(text)
+    # The parser stops after the first value; as the first of two array elements, text after it shows.
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    found = F.from_json(F.when(whole, text), T.ArrayType(record), _STRICT)
     names = record.fieldNames()
-    return F.transform(arr, lambda x: F.struct(*[x[n].alias(n) for n in names]))
+    strings = [f.name for f in record.fields if f.dataType == T.StringType()]
+    if not strings:
+        return F.transform(found, lambda x: F.struct(*[x[n].alias(n) for n in names]))
+
+    def doubtful(x: Column) -> Column:
+        return reduce(Column.__or__, [F.coalesce(x[n].rlike(_NO_TEXT), F.lit(False)) for n in strings])
+
+    def checked(x: Column, raw: Column) -> Column:
+        kind = lambda n: F.schema_of_variant(raw[n])
+        wrong = lambda n: kind(n).startswith("OBJECT") | kind(n).startswith("ARRAY") | (kind(n) == "BOOLEAN")
+        return F.struct(*[(F.when(wrong(n), None).otherwise(x[n]) if n in strings else x[n]).alias(n) for n in names])
+
+    # Only payloads with such a text are read a second time, for the types of their string fields.
+    typed = F.from_json(text, T.ArrayType(T.StructType([T.StructField(n, T.VariantType()) for n in strings])), _STRICT)
+    return F.when(F.exists(found, doubtful), F.zip_with(found, typed, checked)).otherwise(
+        F.transform(found, lambda x: F.struct(*[x[n].alias(n) for n in names])))
 
 
 def parse_bar_payload(text: Column | str) -> Column:

@@ -106,7 +106,7 @@ def tick_event_time(kafka_ts: Column | str, time: Column | str, market: Market =
 
 
 # Exactly the texts a strict HH:mm:ss parse accepts: two-digit hour 00-23, minute and second 00-59.
-_TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _time_of_day_valid(time: Column | str) -> Column:
@@ -146,20 +146,11 @@ def in_trading_session(day: Column | str, time: Column | str, market: Market = D
 
 def tick_in_session(kafka_ts: Column | str, time: Column | str, market: Market = DEFAULT_MARKET) -> Column:
     """Session test of a dateless tick's event time on the exchange clock: the exchange date of
-    its arrival and its HH:mm:ss time.  Equal to testing ``tick_event_time`` with
-    ``instant_in_session`` in a zone without daylight-saving gaps, without parsing the time
-    again."""
+    its arrival and its HH:mm:ss time.  Equal to testing ``tick_event_time``
+    on the exchange clock in a zone without daylight-saving gaps, without parsing the time again."""
     return in_trading_session(local_date(kafka_ts, market.exchange_tz), time, market)
 
 
-def instant_in_session(ts: Column | str, market: Market = DEFAULT_MARKET) -> Column:
-    """The same session test for an instant, read on the exchange wall clock."""
-    minute = local_minute_of_day(ts, market.exchange_tz)
-    hhmm = F.floor(minute / 60) * 100 + minute % 60
-    day = local_date(ts, market.exchange_tz)
-    return (F.weekday(day) <= 4) & _in_sessions(hhmm, market)
-
-
 def last_week_start(as_of: Column | str) -> Column:
     """Monday of the week before ``as_of``'s week (weeks start on Monday)."""
     d = _col(as_of)

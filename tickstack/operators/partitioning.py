@@ -1,16 +1,11 @@
-"""Keeping every core busy on small or unsplittable inputs."""
+"""Spreading costly per-row work over more tasks than the input has."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` round-robin repartitioned when it has fewer partitions than ``min_partitions``
-    (default: the cluster's parallelism), so costly per-row work such as JSON parsing runs on
-    every core.  Inputs already split that finely are returned untouched and pay no shuffle;
-    streams are returned untouched (for Kafka, set the source's ``minPartitions``)."""
-    if df.isStreaming:
-        return df
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt out to ``partitions`` tasks, for inputs of few unsplittable files; as it is without
+    the setting."""
+    return df.repartition(partitions) if partitions else df

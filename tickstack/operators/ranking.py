@@ -28,16 +28,6 @@ def with_returns(bars: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     )
 
 
-def filter_dates(df: DataFrame, start, end, column: str = "date_only") -> DataFrame:
-    """Rows whose date lies in [start, end]; null dates drop."""
-    return df.filter(F.col(column).between(F.lit(start), F.lit(end)))
-
-
-def filter_week_days(df: DataFrame, column: str = "date_only") -> DataFrame:
-    """Rows dated Monday to Saturday; Sundays and null dates drop."""
-    return df.filter(F.weekday(F.col(column)) <= 5)
-
-
 def with_week_start(df: DataFrame, column: str = "date_only", out: str = "week_start") -> DataFrame:
     return df.withColumn(out, week_start(column))
 

@@ -71,7 +71,7 @@ def with_prev_price_change(
     before = Window.partitionBy("_pk").orderBy("_chunk")
     carry = last.select(
         F.col("_pk").alias("_cpk"), F.col("_chunk").alias("_cchunk"), F.lag("_last").over(before).alias("_carry")
-    )
+    ).filter(F.col("_carry").isNotNull())
     joined = rows.join(carry, (rows["_pk"] == carry["_cpk"]) & (rows["_chunk"] == carry["_cchunk"]), "left")
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     return joined.withColumn("prevPriceChange", F.coalesce(F.col("price") - prev, F.lit(0.0))).drop(

@@ -5,21 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A membership list far above any real index; beyond it the semi-join shuffles instead.
-BROADCAST_ROW_LIMIT = 100_000
 
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast only when it has at most ``max_rows`` rows; the check
-    reads at most ``max_rows + 1`` rows.  Otherwise it is returned as is and the join shuffles."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def restrict_to_universe(
-    df: DataFrame, universe: DataFrame, column: str = "ticker", max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Rows whose ``column`` equals a member ticker exactly; null tickers drop and repeats stay."""
-    members = universe.select(F.col("ticker").alias("_member")).filter(F.col("_member").isNotNull()).distinct()
-    members = bounded_broadcast(members, max_rows)
+def restrict_to_universe(df: DataFrame, universe: DataFrame, column: str = "ticker") -> DataFrame:
+    """Rows whose ``column`` equals a member ticker exactly; null tickers drop and repeats stay.  Spark
+    broadcasts the members while they are below its own threshold."""
+    members = universe.select(F.col("ticker").alias("_member"))
     return df.join(members, df[column] == members["_member"], "left_semi")

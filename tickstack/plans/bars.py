@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstack.functions.times import bar_event_time, last_week_range, time_text_between, utc_date
@@ -22,7 +22,7 @@ from tickstack.operators.messages import filter_ticker
 from tickstack.operators.universe import restrict_to_universe
 from tickstack.plans.defaults import AS_OF, PREVIEW_ROWS, REPORT_ROWS, SAMPLE_SYMBOL
 from tickstack.schemas import ARCHIVE, RANKING_COLUMNS
-from tickstack.sinks.index import BulkIndexWriter, index_actions
+from tickstack.sinks.index import BulkIndexWriter, FolderTransport, HttpTransport, index_actions
 from tickstack.sources.archive import read_archive
 from tickstack.sources.files import table_path
 from tickstack.sources.tables import read_table
@@ -92,17 +92,54 @@ def weekly_ranking_universe(
     return rank_last_week(members, as_of, market)
 
 
+def week_dated_bars(bars: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Deduplicated bars of all weeks with event time, returns and ``week_start``; Sundays and unparsable
+    times drop, before the dedup shuffle (a bar's date depends only on its key)."""
+    dated = bars.filter(F.weekday(utc_date(bar_event_time("time"))) <= 5)
+    return dd.dedup_bars(dated).transform(rk.with_bar_time).transform(rk.with_returns, market).transform(rk.with_week_start)
+
+
 def weekly_ranking_backfill(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """The weekly ranking of every week in the archive at once, with each bar's ``week_start``;
-    Sundays and unparsable times drop, before the dedup shuffle (a bar's date depends only on its
-    key)."""
-    dated = load_archive(spark, data_dir).filter(F.weekday(utc_date(bar_event_time("time"))) <= 5)
-    bars = dd.dedup_bars(dated).transform(rk.with_bar_time)
+    """The weekly ranking of every week in the archive at once, with each bar's ``week_start``."""
+    bars = week_dated_bars(load_archive(spark, data_dir), market)
+    return bars.transform(rk.rank_in_day).select(*RANKING_COLUMNS, "week_start")
+
+
+def weekly_ranking_backfill_members(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """The ranking of every week among the symbols that were index members on each date."""
+    bars = week_dated_bars(load_archive(spark, data_dir), market)
+    periods = read_table(spark, data_dir, "index_membership").select(F.col("ticker").alias("_member"), "start_date", "end_date")
+    member = (F.col("ticker") == F.col("_member")) & (F.col("date_only") >= F.col("start_date")) & (
+        F.col("end_date").isNull() | (F.col("date_only") <= F.col("end_date")))
+    return bars.join(periods, member, "left_semi").transform(rk.rank_in_day).select(*RANKING_COLUMNS, "week_start")
+
+
+def weekly_ranking_trend(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Each symbol's rank in each week, by its mean daily rank, and the change from the week before."""
+    ranked_days = weekly_ranking_backfill(spark, data_dir, market).filter(F.col("ticker").isNotNull())
+    weeks = ranked_days.groupBy("ticker", "week_start").agg(F.count(F.lit(1)).alias("bars"), F.avg("rank_in_day").alias("avg_rank"))
+    weeks = weeks.withColumn("week_rank", F.rank().over(Window.partitionBy("week_start").orderBy("avg_rank")))
+    own = Window.partitionBy("ticker").orderBy("week_start")
+    follows = F.date_sub("week_start", 7) == F.lag("week_start").over(own)
+    return weeks.withColumn("prev_week_rank", F.when(follows, F.lag("week_rank").over(own))).withColumn(
+        "rank_change", F.col("prev_week_rank") - F.col("week_rank"))
+
+
+def bar_indicators(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Chart data of every symbol and day: return against the previous close, 5- and 20-bar moving
+    averages, 20-bar volatility of the returns and the distance from the highest close so far."""
+    known = bar_returns(spark, data_dir, market).select("ticker", "date_only", "time", "close").dropna()
+    bars = dd.keep_greatest(known, ["ticker", "date_only"], ["time"]).drop("time")
+    own = Window.partitionBy("ticker").orderBy("date_only")
+    last = lambda n: own.rowsBetween(1 - n, 0)
+    full = lambda value, column, n: F.when(F.count(column).over(last(n)) == n, value(column).over(last(n)))
+    peak = F.max("close").over(own.rowsBetween(Window.unboundedPreceding, 0))
+    bars = bars.withColumn("prev_close", F.lag("close").over(own))
     return (
-        bars.transform(rk.with_returns, market)
-        .transform(rk.rank_in_day)
-        .transform(rk.with_week_start)
-        .select(*RANKING_COLUMNS, "week_start")
+        bars.withColumn("return_pct", F.try_divide(F.col("close") - F.col("prev_close"), F.col("prev_close")) * 100)
+        .withColumns({"ma_5": full(F.avg, "close", 5), "ma_20": full(F.avg, "close", 20),
+                      "volatility_20": full(F.stddev_samp, "return_pct", 20),
+                      "drawdown_pct": F.try_divide(F.col("close") - peak, peak) * 100})
     )
 
 
@@ -112,8 +149,8 @@ def symbol_week_bars(spark: SparkSession, data_dir: str, symbol: str = SAMPLE_SY
 
 
 def clean_bars(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The archive after cleaning: last week's deduplicated bars (the weekly ranking)."""
-    return weekly_ranking(spark, data_dir, as_of)
+    """The archive after cleaning: last week's deduplicated bars, as many as the ranking has rows."""
+    return dd.dedup_bars(week_bars(load_archive(spark, data_dir), *last_week_range(as_of)))
 
 
 def row_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -186,7 +223,19 @@ def run_weekly_ranking(
     if report:
         report("row_counts", rp.row_counts(archive, ranking))
         report("sorted_ticker_report", rp.first_tickers(rp.ticker_counts(archive, ranking), REPORT_ROWS))
-        report("symbol_week_bars", rp.preview(filter_ticker(ranking, sample_symbol), PREVIEW_ROWS * 4))
+        report("symbol_week_bars", filter_ticker(ranking, sample_symbol))
     if write_index:
         write_index(ranking)
     return ranking
+
+
+def run_ranking_on_tables(spark: SparkSession, data_dir: str, index: str, as_of: str = AS_OF, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """The ranking job with its printed reports, indexing into ``index``: the address of a search index,
+    or a folder that stores the requests."""
+    transport = HttpTransport(index) if index.startswith(("http://", "https://")) else FolderTransport(index)
+
+    def show(name: str, table: DataFrame) -> None:
+        print(name)
+        table.show(2 * REPORT_ROWS, truncate=False)
+
+    return run_weekly_ranking(spark, table_path(data_dir, "bar_archive"), as_of, index_ranking(BulkIndexWriter(transport), market), show, market=market)

@@ -1,4 +1,5 @@
-"""Jobs over message topics: flattening, payload audit, snapshots and the topic-fed ranking."""
+"""Jobs over message topics: flattening, payload audit, snapshots and the topic-fed ranking.
+``partitions`` deals a topic kept in few files out to more tasks before its payloads are parsed."""
 
 from __future__ import annotations
 
@@ -14,20 +15,20 @@ from tickstack.sinks.snapshot import latest_snapshot, write_snapshot
 from tickstack.sources.tables import read_table
 
 
-def flatten_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_bar_messages(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Every daily-bar message as typed bar records keyed by message position."""
-    return flatten_messages(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD, with_position=True)
+    return flatten_messages(spread(read_table(spark, data_dir, "bar_messages"), partitions), BAR_RECORD, with_position=True)
 
 
-def flatten_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_tick_messages(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Every minute-tick message as typed tick records keyed by message position."""
-    return flatten_messages(spread(read_table(spark, data_dir, "tick_messages")), TICK_RECORD, with_position=True)
+    return flatten_messages(spread(read_table(spark, data_dir, "tick_messages"), partitions), TICK_RECORD, with_position=True)
 
 
-def message_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_payload_audit(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Per message of both topics: records yielded, all-null records, and validity."""
-    bars = payload_audit(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD, "bar_messages")
-    ticks = payload_audit(spread(read_table(spark, data_dir, "tick_messages")), TICK_RECORD, "tick_messages")
+    bars = payload_audit(spread(read_table(spark, data_dir, "bar_messages"), partitions), BAR_RECORD, "bar_messages")
+    ticks = payload_audit(spread(read_table(spark, data_dir, "tick_messages"), partitions), TICK_RECORD, "tick_messages")
     return bars.unionByName(ticks)
 
 
@@ -37,20 +38,20 @@ def quarantine(messages: DataFrame, audit: DataFrame) -> DataFrame:
     return messages.join(bad, ["partition", "offset"], "left_semi")
 
 
-def latest_bar_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_bar_snapshot(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Each symbol's latest daily-bar message as a snapshot of its records."""
-    return latest_snapshot(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD)
+    return latest_snapshot(spread(read_table(spark, data_dir, "bar_messages"), partitions), BAR_RECORD)
 
 
-def latest_tick_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_tick_snapshot(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Each symbol's latest minute-tick message as a snapshot of its records."""
-    return latest_snapshot(spread(read_table(spark, data_dir, "tick_messages")), TICK_RECORD)
+    return latest_snapshot(spread(read_table(spark, data_dir, "tick_messages"), partitions), TICK_RECORD)
 
 
 def ranking_from_topic(spark: SparkSession, data_dir: str, as_of: str = AS_OF, market: Market = DEFAULT_MARKET) -> DataFrame:
     """End to end over the daily topic: flatten every bar message into archive rows and rank
     last week's deduplicated bars per day."""
-    rows = flatten_messages(spread(read_table(spark, data_dir, "bar_messages")), BAR_RECORD)
+    rows = flatten_messages(read_table(spark, data_dir, "bar_messages"), BAR_RECORD)
     return rank_last_week(rows, as_of, market)
 
 

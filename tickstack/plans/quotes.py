@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickstack.functions.prices import scale_price
 from tickstack.functions.times import format_bar_time, last_week_range, quote_instant, utc_date
 from tickstack.market import DEFAULT_MARKET, Market
-from tickstack.operators.dedup import keep_greatest
+from tickstack.operators.dedup import BAR_PREFERENCE, keep_greatest
 from tickstack.operators.messages import flatten_messages, pack_records
 from tickstack.operators.universe import restrict_to_universe
 from tickstack.plans.bars import ranked
@@ -20,6 +20,7 @@ from tickstack.sinks.snapshot import latest_snapshot, write_snapshot
 from tickstack.sinks.topics import as_messages, write_topic
 from tickstack.sources.tables import quotes_in_range as select_range
 from tickstack.sources.tables import read_table
+from tickstack.workspace import run_dir
 
 PRICES = ("open", "high", "low", "close")
 
@@ -82,6 +83,37 @@ def daily_bar_snapshot(messages: DataFrame) -> DataFrame:
     return latest_snapshot(rows, BAR_RECORD)
 
 
+def archive_reconciliation(
+    spark: SparkSession, data_dir: str, topic_path: str | None = None, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """The landed bar of every symbol and date against the archived one: same, changed, extra (archive
+    only) or missing.  The missing ones are published again, one message per symbol, to ``topic_path``
+    (by default a folder of this run)."""
+    day = utc_date(quote_instant("time"))
+    values = ("open", "high", "low", "close", "volume")
+
+    def side(bars: DataFrame, name: str) -> DataFrame:
+        columns = [F.col(c).alias(f"{name}_{c}") for c in values]
+        return bars.select("ticker", day.alias("bar_date"), *columns, F.lit(True).alias(name)).dropna(subset=["ticker", "bar_date"])
+
+    landed = weekly_bars(read_table(spark, data_dir, "daily_quotes").filter(day.isNotNull() & F.col("ticker").isNotNull()), market)
+    dated = read_table(spark, data_dir, "bar_archive").withColumn("_date", day)
+    archived = keep_greatest(dated, ["ticker", "_date"], [*BAR_PREFERENCE, "time"])
+    both = side(landed, "quote").join(side(archived, "archive"), ["ticker", "bar_date"], "full")
+    differs = ~F.col("quote_volume").eqNullSafe(F.col("archive_volume"))
+    for c in PRICES:
+        a, b = F.col(f"quote_{c}"), F.col(f"archive_{c}")
+        differs = differs | (a.isNull() != b.isNull()) | F.coalesce(F.abs(a - b) > 0.01, F.lit(False))
+    status = (F.when(F.col("archive").isNull(), "missing").when(F.col("quote").isNull(), "extra")
+              .when(differs, "changed").otherwise("same"))
+    compared = both.withColumn("status", status)
+
+    missing = landed.withColumn("bar_date", day).join(compared.filter("status = 'missing'"), ["ticker", "bar_date"], "left_semi")
+    messages = daily_bar_messages(pack_weekly_bars(missing.drop("bar_date")), market.bar_topic)
+    write_topic(messages, topic=market.bar_topic, path=topic_path or f"{run_dir(spark, 'archive_reconciliation')}/topic")
+    return compared.select("ticker", "bar_date", "status", "quote_close", "archive_close")
+
+
 def ranking_from_quotes(spark: SparkSession, data_dir: str, as_of: str = AS_OF, market: Market = DEFAULT_MARKET) -> DataFrame:
     """End to end from landed quotes: publish last week's member bars, read the messages back
     and rank them per day."""

@@ -1,6 +1,10 @@
--- Daily OHLCV bars from distinct trades, prices in units.
-WITH distinct_trades AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date, id ORDER BY seq) AS rn FROM trades) WHERE rn = 1
+-- Daily OHLCV bars of trades counted once, with the first known price and volume of each, in units.
+WITH known AS (
+    SELECT ticker, trade_date, id, min(seq) AS seq, arg_min(time, seq) AS time,
+           arg_min(price, seq) FILTER (WHERE price IS NOT NULL) AS price,
+           arg_min(volume, seq) FILTER (WHERE volume IS NOT NULL) AS volume
+    FROM trades
+    GROUP BY ticker, trade_date, id
 )
 SELECT ticker, trade_date, strftime(trade_date, '%Y-%m-%d') || ' 00:00:00' AS time,
        round((arg_min(price, (time, seq)) FILTER (WHERE price IS NOT NULL) * 1000)::VARCHAR::DECIMAL(38, 18), 4)::DOUBLE AS open,
@@ -9,5 +13,5 @@ SELECT ticker, trade_date, strftime(trade_date, '%Y-%m-%d') || ' 00:00:00' AS ti
        round((arg_max(price, (time, seq)) FILTER (WHERE price IS NOT NULL) * 1000)::VARCHAR::DECIMAL(38, 18), 4)::DOUBLE AS close,
        CAST(sum(volume) AS BIGINT) AS volume,
        CAST(count(*) AS INTEGER) AS trades
-FROM distinct_trades
+FROM known
 GROUP BY ticker, trade_date

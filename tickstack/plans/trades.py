@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstack.functions.prices import scale_price
+from tickstack.functions.times import in_trading_session
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.sources.tables import read_table
 
@@ -30,6 +31,14 @@ def distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_trades_of(read_table(spark, data_dir, "trades"))
 
 
+def known_trades_of(trades: DataFrame) -> DataFrame:
+    """One row per (ticker, trade_date, id) with what is known of the trade: the time of its first copy,
+    and the first price and the first volume that any copy has."""
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("seq", c)))[c].alias(c)
+    return trades.groupBy(*TRADE_KEY).agg(F.min(F.struct("seq", "time")).alias("_f"), first("price"), first("volume")).select(
+        *TRADE_KEY, F.col("_f.seq").alias("seq"), F.col("_f.time").alias("time"), "price", "volume")
+
+
 def trade_bars_of(trades: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Daily bars of distinct trades: open and close are the first and last priced trades in
     order of time of day, then landing order; high and low the extremes; volume the sum; prices
@@ -51,4 +60,20 @@ def trade_bars_of(trades: DataFrame, market: Market = DEFAULT_MARKET) -> DataFra
 
 def trade_bars(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Daily OHLCV bars rolled up from landed trades, each trade counted once."""
-    return trade_bars_of(distinct_trades(spark, data_dir), market)
+    return trade_bars_of(known_trades_of(read_table(spark, data_dir, "trades")), market)
+
+
+def session_vwap_of(trades: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Per symbol, day and trading session: number, volume and volume-weighted average price, in units,
+    of trades with a price and a volume; trades outside the sessions drop."""
+    session = F.when(F.col("_minute") < market.sessions[1][0], "morning").otherwise("afternoon")
+    inside = trades.filter(in_trading_session("trade_date", "time", market)).dropna(subset=["price", "volume"])
+    clock = F.substring("time", 1, 2).cast("int") * 100 + F.substring("time", 4, 2).cast("int")
+    sums = inside.withColumn("_minute", clock).groupBy("ticker", "trade_date", session.alias("session")).agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("volume").alias("volume"), F.sum(F.col("price") * F.col("volume")).alias("_value"))
+    return sums.withColumn("vwap", F.try_divide("_value", F.col("volume")) * market.price_factor).drop("_value")
+
+
+def session_vwap(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Volume-weighted average price per symbol, day and trading session, each trade counted once."""
+    return session_vwap_of(known_trades_of(read_table(spark, data_dir, "trades")), market)

@@ -57,6 +57,11 @@ DAILY_QUOTES = struct(
 # Members of the tracked index.
 UNIVERSE = struct(("ticker", S), ("index_code", S))
 
+MEMBERSHIP = T.StructType([
+    T.StructField("ticker", T.StringType()), T.StructField("index_code", T.StringType()),
+    T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType()),
+])
+
 TABLES = {
     "trades": TRADES,
     "tick_messages": MESSAGE,
@@ -64,6 +69,7 @@ TABLES = {
     "bar_archive": ARCHIVE,
     "daily_quotes": DAILY_QUOTES,
     "universe": UNIVERSE,
+    "index_membership": MEMBERSHIP,
 }
 
 # Columns of the weekly ranking (the stock_historical documents).

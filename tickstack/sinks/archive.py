@@ -1,33 +1,32 @@
-"""Writing archive rows in batch: appending a backfill, or rewriting an archive into another
-layout (for instance JSON lines into parquet partitioned by bar date)."""
+"""Writing archive rows: a load at a time, and an archive rewritten into fewer files."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstack.schemas import ARCHIVE
 from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS, DATE_PARTITION, partition_date, read_archive
+from tickstack.sources.files import path_exists
 
 
-def write_archive(
-    rows: DataFrame, path: str, fmt: str = "parquet", partition_by_date: bool = True, mode: str = "append"
-) -> None:
-    """Writes archive-shaped rows to ``path``, partitioned by ``bar_date`` when asked, in the
-    same layout the archiving stream writes."""
-    out = rows.select(*ARCHIVE.fieldNames())
-    if partition_by_date:
-        out = out.withColumn(DATE_PARTITION, partition_date("time"))
-    writer = out.write.mode(mode).format(fmt)
+def write_archive(rows: DataFrame, path: str, fmt: str = "parquet", load: str | None = None) -> None:
+    """Adds archive-shaped rows to the archive at ``path`` as one load.  Writing a load of the same
+    name again replaces it; without a name each call adds a new one.  Rows are gathered by date first,
+    large dates in several files, so that a date doesn't get a file from every task."""
+    dated = rows.select(*ARCHIVE.fieldNames()).withColumn(DATE_PARTITION, partition_date("time")).hint("rebalance", DATE_PARTITION)
+    writer = dated.write.mode("overwrite" if load else "errorifexists").format(fmt).partitionBy(DATE_PARTITION)
     if fmt == "json":
         writer = writer.options(**ARCHIVE_JSON_OPTIONS)
-    if partition_by_date:
-        writer = writer.partitionBy(DATE_PARTITION)
-    writer.save(path)
+    writer.save(f"{path.rstrip('/')}/load={load or uuid.uuid4().hex}")
 
 
 def rewrite_archive(
     spark: SparkSession, source: str, target: str, source_fmt: str = "json", target_fmt: str = "parquet"
 ) -> None:
-    """Copies the archive at ``source`` into a new date-partitioned archive at ``target``; the
-    target must not exist yet, so nothing is overwritten."""
-    write_archive(read_archive(spark, source, source_fmt), target, target_fmt, partition_by_date=True, mode="errorifexists")
+    """Copies the archive at ``source`` into a new archive at ``target`` as a single load, for instance
+    to turn many small loads into few files.  The target must not exist yet."""
+    if path_exists(spark, target):
+        raise FileExistsError(target)
+    write_archive(read_archive(spark, source, source_fmt), target, target_fmt)

@@ -31,10 +31,13 @@ def index_actions(
     id_cols: Sequence[str] | None = None,
     doc_cols: Sequence[str] | None = None,
     keep: Sequence[str] = (),
+    version: str | None = None,
 ) -> DataFrame:
     """(action, document[, _id]) per row: the bulk action ``{"index": {"_index": ...}}`` and
     the row as a JSON object with null fields omitted.  With ``id_cols`` the action also names
-    the document id, a hash of those columns.  ``keep`` columns are carried alongside."""
+    the document id, a hash of those columns.  ``keep`` columns are carried alongside.  With a
+    ``version`` column the index keeps the document of the highest version, whatever the order in
+    which they arrive."""
     cols = list(doc_cols or df.columns)
     meta = [F.lit(index).alias("_index")]
     extra = []
@@ -42,15 +45,12 @@ def index_actions(
         df = df.withColumn("_id", stable_id(*id_cols))
         meta.append(F.col("_id"))
         extra.append(F.col("_id"))
+    if version:
+        meta += [F.col(version).alias("version"), F.lit("external_gte").alias("version_type")]
     action = F.to_json(F.struct(F.struct(*meta).alias("index")))
     return df.select(*extra, *keep, action.alias("action"), document_json(*cols).alias("document"))
 
 
-def bulk_lines(actions: DataFrame) -> DataFrame:
-    """The NDJSON lines of a bulk body: each action line followed by its document line."""
-    return actions.select(F.concat_ws("\n", "action", "document").alias("value"))
-
-
 def _chunks(rows: Iterable, max_bytes: int, max_actions: int):
     body: list[str] = []
     size = 0
@@ -67,10 +67,13 @@ def _chunks(rows: Iterable, max_bytes: int, max_actions: int):
 
 
 def check_response(response: dict) -> None:
-    """Raises ``BulkRejected`` when a bulk response reports failed items."""
+    """Raises ``BulkRejected`` when a bulk response reports failed items.  A conflict (409) is none: the
+    index holds a newer version of that document already."""
     if response.get("errors"):
-        failed = [i for i in response.get("items", []) if next(iter(i.values()), {}).get("error")]
-        raise BulkRejected(f"{len(failed)} bulk items rejected, first: {failed[:1]}")
+        results = [next(iter(i.values()), {}) for i in response.get("items", [])]
+        failed = [r for r in results if r.get("error") and r.get("status") != 409]
+        if failed or not results:
+            raise BulkRejected(f"{len(failed)} bulk items rejected, first: {failed[:1]}")
 
 
 class BulkIndexWriter:

@@ -9,21 +9,24 @@ from pyspark.sql import types as T
 from tickstack.functions.payloads import parse_records, payload_text
 
 
-def latest_snapshot(messages: DataFrame, record: T.StructType) -> DataFrame:
+def latest_snapshot(messages: DataFrame, record: T.StructType, position: str | None = None) -> DataFrame:
     """One row per message key decoded as UTF-8 (ticker): the records of its latest message,
-    by timestamp, then offset, then partition; an empty array when the payload yields none.
-
-    The latest message per key is picked by a struct ``max`` with map-side partial
-    aggregation, so a key with many messages never lands whole on one task, and only the
-    winning payload of each key is parsed."""
-    latest = messages.groupBy(payload_text("key").alias("ticker")).agg(
-        F.max(F.struct("timestamp", "offset", "partition", "value")).alias("_m")
-    )
+    by timestamp, then offset, then partition; an empty array when the payload yields none.  With
+    ``position`` the message's offset is kept under that name.
+
+    The latest position per key is found first, without payloads and with map-side partial
+    aggregation; a join then fetches the payloads of just those messages."""
+    place = F.struct("timestamp", "offset", "partition")
+    latest = messages.groupBy(payload_text("key").alias("ticker")).agg(F.max(place).alias("_last"))
+    rows = messages.select(payload_text("key").alias("_key"), place.alias("_place"), "value")
+    found = latest.join(rows, F.col("ticker").eqNullSafe(F.col("_key")) & (F.col("_last") == F.col("_place")))
+    # A message delivered twice at one position is one message.
+    found = found.groupBy("ticker", "_last").agg(F.max("value").alias("value"))
     empty = F.array().cast(T.ArrayType(record))
-    return latest.select(
-        "ticker",
-        F.col("_m.timestamp").alias("fetched_at"),
-        F.coalesce(parse_records(payload_text(F.col("_m.value")), record), empty).alias("records"),
+    kept = [F.col("_last.offset").alias(position)] if position else []
+    return found.select(
+        "ticker", F.col("_last.timestamp").alias("fetched_at"), *kept,
+        F.coalesce(parse_records(payload_text("value"), record), empty).alias("records"),
     )
 
 

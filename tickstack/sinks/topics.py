@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Header that keeps a message's arrival time where the topic stamps its own.
+ARRIVAL = "arrival"
+
 
 def as_messages(df: DataFrame, topic: str, timestamp: str | None = None, headers: dict | None = None) -> DataFrame:
     """Message rows (key, value, topic, timestamp, headers) for ``df``'s ``key`` and ``value``.
@@ -36,7 +39,8 @@ def write_topic(
     (``mode`` "overwrite" makes a retried micro-batch replace its own files)."""
     if bootstrap_servers:
         writer = (
-            messages.select("key", "value", "headers")
+            messages.select("key", "value", F.array_append("headers", F.struct(
+                F.lit(ARRIVAL).alias("key"), F.col("timestamp").cast("string").cast("binary").alias("value"))).alias("headers"))
             .write.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("topic", topic)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstack.functions.times import quote_instant, time_text_between, utc_date
 from tickstack.schemas import TABLES
-from tickstack.sources.files import read_parquet, stream_parquet, table_path
+from tickstack.sources.files import FILES_PER_BATCH, read_parquet, stream_parquet, table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Table ``name`` of ``data_dir`` read as a file stream."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name], max_files_per_trigger)
 

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstack.operators.messages import flatten_messages
 from tickstack.schemas import BAR_RECORD
-from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS, DATE_PARTITION, partition_date, read_archive
+from tickstack.sinks.archive import rewrite_archive, write_archive
+from tickstack.sources.archive import read_archive
 from tickstack.market import DEFAULT_MARKET, Market
-from tickstack.sources.tables import stream_table
+from tickstack.sources.tables import read_table, stream_table
 from tickstack.sources.topics import read_topic
 from tickstack.streaming.common import await_done, with_trigger
 from tickstack.workspace import run_dir
 
-JSON_OPTIONS = ARCHIVE_JSON_OPTIONS
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps for as long as its checkpoint lives."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def start_archive(
@@ -23,22 +29,17 @@ def start_archive(
     checkpoint: str,
     trigger: str | None = "1 minute",
     fmt: str = "json",
-    partition_by_date: bool = False,
 ) -> StreamingQuery:
-    """Flattens a stream of bar messages and appends one row per payload record, with its
-    ``kafka_ts``, to the archive.  Nothing is deduplicated.  The checkpoint and the file
-    sink's log make a restart append only the rows of messages not yet written.  With
-    ``partition_by_date`` the archive is laid out in ``bar_date=yyyy-MM-dd`` folders, so a
-    weekly job reads only its week's folders."""
-    rows = flatten_messages(messages, BAR_RECORD)
-    if partition_by_date:
-        rows = rows.withColumn(DATE_PARTITION, partition_date("time"))
-    writer = rows.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-    if partition_by_date:
-        writer = writer.partitionBy(DATE_PARTITION)
-    if fmt == "json":
-        writer = writer.options(**JSON_OPTIONS)
-    return with_trigger(writer, trigger).start(archive_path)
+    """Flattens a stream of bar messages and adds one row per payload record, with its
+    ``kafka_ts``, to the archive.  Nothing is deduplicated.  Each micro-batch is a load named after
+    the stream and the batch, so a restart repeats no row and other writers can add to the same
+    archive."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = f"{stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
+        write_archive(flatten_messages(batch, BAR_RECORD), archive_path, fmt, name)
+
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +55,20 @@ def archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_archive(spark, f"{run}/archive")
 
 
+def archive_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One archive through all that happens to it: existing history is added as a batch, the daily-bar
+    topic is streamed in and the stream restarted, the files are rewritten and the stream goes on
+    into the new ones.  Returns the archive as read back, every row once."""
+    run = run_dir(spark, "archive_continuation")
+    first, checkpoint = f"{run}/archive", f"{run}/checkpoint"
+    write_archive(read_table(spark, data_dir, "bar_archive"), first)
+    for archive in (first, first, f"{run}/rewritten"):
+        if archive != first:
+            rewrite_archive(spark, first, archive, "parquet")
+        await_done(start_archive(stream_table(spark, data_dir, "bar_messages"), archive, checkpoint, None, "parquet"))
+    return read_archive(spark, archive)
+
+
 def run_archive_from_topic(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS
+from tickstack.sources.files import children
+
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -40,9 +43,9 @@ def fan_out(sinks: Sequence[BatchSink]) -> BatchSink:
 
 
 def console_sink(rows: int = 20) -> BatchSink:
-    """Prints each micro-batch, like the console sink."""
+    """Prints the first rows of each micro-batch and how many it has, like the console sink."""
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"-------- batch {batch_id} --------")
+        print(f"-------- batch {batch_id}: {batch.count()} rows, at most {rows} shown --------")
         batch.show(rows, truncate=False)
 
     return show
@@ -57,50 +60,62 @@ def table_sink(path: str) -> BatchSink:
     return write
 
 
-def _child_numbers(spark, path: str, prefix: str) -> list[int]:
-    """The N of every ``<prefix>N`` folder directly under ``path``."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
-    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+def _numbered(spark, path: str, prefix: str) -> dict[int, tuple[str, bool]]:
+    """Folder and completeness of every ``<prefix>N`` under ``path`` by N; a name may go on after a dash.
+    A complete folder goes before an incomplete one of the same N."""
+    found: dict[int, tuple[str, bool]] = {}
+    for name, complete in children(spark, path).items():
+        number = name.removeprefix(prefix).partition("-")[0]
+        if name.startswith(prefix) and number.isdigit() and (complete or int(number) not in found):
+            found[int(number)] = (f"{path}/{name}", complete)
+    return dict(sorted(found.items()))
 
 
-def read_batches(spark, path: str, schema, after: int | None = None) -> DataFrame:
-    """All micro-batches a ``table_sink`` wrote (empty when none was); with ``after``, only
-    batches with a greater id, which the scan prunes by folder."""
-    if not _child_numbers(spark, path, "batch_id="):
+def _load(spark, folders: list[str], schema, fmt: str) -> DataFrame:
+    options = ARCHIVE_JSON_OPTIONS if fmt == "json" else {}
+    if not folders:
         return spark.createDataFrame([], schema)
-    batches = spark.read.parquet(path)
-    if after is not None:
-        batches = batches.filter(F.col("batch_id") > F.lit(after))
-    return batches.drop("batch_id")
+    # Each folder is a root of its own: its name adds no column.
+    return spark.read.schema(schema).format(fmt).options(**options).option("recursiveFileLookup", "true").load(folders)
+
+
+def read_batches(spark, path: str, schema, after: int = -1, fmt: str = "parquet") -> DataFrame:
+    """All complete micro-batches that a per-batch sink wrote with ids greater than ``after``."""
+    batches = _numbered(spark, path.rstrip("/"), "batch_id=")
+    return _load(spark, [folder for n, (folder, complete) in batches.items() if complete and n > after], schema, fmt)
+
+
+def _compacted(spark, path: str) -> tuple[int, str | None]:
+    """The newest complete compaction: the last batch it covers, and its folder."""
+    done = [(n, folder) for n, (folder, complete) in _numbered(spark, f"{path}/_compacted", "upto=").items() if complete]
+    return done[-1] if done else (-1, None)
 
 
-def read_resolved(spark, path: str, schema, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def read_resolved(spark, path: str, schema, resolve: Callable[[DataFrame], DataFrame], fmt: str = "parquet") -> DataFrame:
     """The resolved state of a per-batch store: the newest compacted state, if any, plus the
-    batches written after it, resolved together."""
-    compactions = _child_numbers(spark, f"{path.rstrip('/')}/_compacted", "upto=")
-    if not compactions:
-        return resolve(read_batches(spark, path, schema))
-    upto = compactions[-1]
-    base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/_compacted/upto={upto}")
-    return resolve(base.unionByName(read_batches(spark, path, schema, after=upto).select(*schema.fieldNames())))
-
-
-def compact(spark, path: str, schema, resolve: Callable[[DataFrame], DataFrame]) -> int | None:
-    """Writes the resolved state of every batch so far to ``_compacted/upto=N`` (N the newest
-    batch id), so later reads scan that state and newer batches only.  Nothing is deleted.
-    Returns N, or None when there is no batch."""
-    batches = _child_numbers(spark, path, "batch_id=")
-    if not batches:
-        return None
-    upto = batches[-1]
-    done = _child_numbers(spark, f"{path.rstrip('/')}/_compacted", "upto=")
-    if done and done[-1] >= upto:
-        return done[-1]
-    state = read_resolved(spark, path, schema, resolve)
-    state.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/_compacted/upto={upto}")
+    batches written after it, resolved together.  What a broken-off write has left is not read."""
+    path = path.rstrip("/")
+    upto, folder = _compacted(spark, path)
+    newer = read_batches(spark, path, schema, upto, fmt)
+    return resolve(_load(spark, [folder], schema, fmt).unionByName(newer) if folder else newer)
+
+
+def compact(spark, path: str, schema, resolve: Callable[[DataFrame], DataFrame], fmt: str = "parquet") -> int | None:
+    """Writes the resolved state of the batches up to N to a folder of ``_compacted``, so later reads scan
+    that state and newer batches only.  N is the last batch before any that is still being written.
+    Nothing is deleted, and a compaction that broke off is simply made again.  Returns N, or None
+    when there is no complete batch."""
+    path = path.rstrip("/")
+    upto = -1
+    for n, (_, complete) in _numbered(spark, path, "batch_id=").items():
+        if not complete:
+            break
+        upto = n
+    before, folder = _compacted(spark, path)
+    if upto <= before:
+        return before if folder else None
+    batches = [name for n, (name, _) in _numbered(spark, path, "batch_id=").items() if before < n <= upto]
+    state = resolve(_load(spark, [folder] if folder else [], schema, fmt).unionByName(_load(spark, batches, schema, fmt)))
+    writer = state.select(*schema.fieldNames()).write.format(fmt).options(**(ARCHIVE_JSON_OPTIONS if fmt == "json" else {}))
+    writer.save(f"{path}/_compacted/upto={upto}-{uuid.uuid4().hex}")
     return upto

@@ -13,10 +13,8 @@ from tickstack.plans.ticks import publish_ticks_of
 from tickstack.schemas import TICK_RECORD
 from tickstack.sinks.snapshot import latest_snapshot, write_snapshot
 from tickstack.sinks.topics import as_messages, header_value, write_topic
-from tickstack.sources.archive import ARCHIVE_JSON_OPTIONS
-from tickstack.sources.files import path_exists
 from tickstack.sources.tables import stream_table
-from tickstack.streaming.common import _child_numbers, await_done, with_trigger
+from tickstack.streaming.common import await_done, compact, read_resolved, with_trigger
 from tickstack.workspace import run_dir
 
 
@@ -39,7 +37,7 @@ def publish_batch(
             snap = latest_snapshot(
                 messages.select("key", "value", "timestamp", F.lit(0).alias("partition"),
                                 header_value("poll_id").cast("long").alias("offset")),
-                TICK_RECORD,
+                TICK_RECORD, position="poll_id",
             )
             write_snapshot(snap, f"{snapshot_path}/batch_id={batch_id}")
         finally:
@@ -69,53 +67,25 @@ def read_published(spark: SparkSession, topic_path: str) -> DataFrame:
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("poll_id", T.LongType()),
     T.StructField("records", T.ArrayType(TICK_RECORD)),
 ])
 
 
 def _latest_per_symbol(stored: DataFrame) -> DataFrame:
-    return keep_greatest(stored, ["ticker"], ["fetched_at"])
+    """The last poll of each symbol; of polls that arrived together the one with the higher id."""
+    return keep_greatest(stored, ["ticker"], ["fetched_at", "poll_id"])
 
 
 def read_tick_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The per-symbol snapshot: the latest records over the newest compacted snapshot and every
     batch the publisher stored after it."""
-    root = snapshot_path.rstrip("/")
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    done = _child_numbers(spark, f"{root}/_compacted", "upto=")
-    batches = _child_numbers(spark, root, "batch_id=")
-    parts = []
-    if done:
-        parts.append(spark.read.schema(SNAPSHOT_SCHEMA).options(**ARCHIVE_JSON_OPTIONS).json(f"{root}/_compacted/upto={done[-1]}"))
-    newer = [b for b in batches if not done or b > done[-1]]
-    if newer:
-        stored = spark.read.schema(SNAPSHOT_SCHEMA).options(**ARCHIVE_JSON_OPTIONS).json(root)
-        if done:
-            stored = stored.filter(F.col("batch_id") > F.lit(done[-1]))
-        parts.append(stored.select(*SNAPSHOT_SCHEMA.fieldNames()))
-    if not parts:
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return _latest_per_symbol(merged)
+    return read_resolved(spark, snapshot_path, SNAPSHOT_SCHEMA, _latest_per_symbol, "json")
 
 
 def compact_tick_snapshot(spark: SparkSession, snapshot_path: str) -> int | None:
-    """Stores the resolved snapshot under ``_compacted/upto=N`` so later reads skip the batches
-    it covers; nothing is deleted.  Returns N, or None when no batch was stored."""
-    root = snapshot_path.rstrip("/")
-    batches = _child_numbers(spark, root, "batch_id=")
-    if not batches:
-        return None
-    done = _child_numbers(spark, f"{root}/_compacted", "upto=")
-    if done and done[-1] >= batches[-1]:
-        return done[-1]
-    read_tick_snapshot(spark, root).write.mode("errorifexists").options(**ARCHIVE_JSON_OPTIONS).json(
-        f"{root}/_compacted/upto={batches[-1]}"
-    )
-    return batches[-1]
+    """Stores the resolved snapshot so later reads skip the batches it covers (see ``compact``)."""
+    return compact(spark, snapshot_path, SNAPSHOT_SCHEMA, _latest_per_symbol, "json")
 
 
 def publish_minute_ticks_stream(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:

@@ -6,13 +6,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstack.functions.times import local_date, tick_in_session
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.operators.dedup import keep_greatest
-from tickstack.operators.partitioning import spread
 from tickstack.plans.ticks import realtime_rows
 from tickstack.schemas import REALTIME_COLUMNS, TICK_RECORD
 from tickstack.sinks.index import BulkIndexWriter, FolderTransport, index_actions
@@ -62,12 +62,12 @@ def start_realtime(
     market: Market = DEFAULT_MARKET,
 ) -> StreamingQuery:
     """Runs the real-time stream with every sink fed from one ``foreachBatch``: each
-    micro-batch of messages is spread over the cores, parsed once, persisted and handed to
+    micro-batch of messages is parsed once, persisted and handed to
     every sink."""
     feed = fan_out(sinks)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        feed(realtime_stream(spread(batch), market, session_only), batch_id)
+        feed(realtime_stream(batch, market, session_only), batch_id)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
@@ -116,7 +116,8 @@ def upsert_sink(path: str, writer: BulkIndexWriter | None = None, index: str = D
         try:
             store(latest, batch_id)
             if writer is not None:
-                writer.write(index_actions(latest, index, id_cols=list(DOC_KEY), doc_cols=list(REALTIME_COLUMNS)))
+                arrival = latest.withColumn("_version", F.unix_micros("kafka_ts"))
+                writer.write(index_actions(arrival, index, list(DOC_KEY), list(REALTIME_COLUMNS), version="_version"))
         finally:
             latest.unpersist()
 
@@ -134,31 +135,34 @@ def compact_index(spark: SparkSession, path: str) -> int | None:
     return compact(spark, path, INDEXED_SCHEMA, last_written)
 
 
+def start_upserts(messages: DataFrame, sinks: Sequence[BatchSink], checkpoint: str, trigger: str | None, market: Market) -> StreamingQuery:
+    """Runs tick messages through ``sinks`` as rows that know their document id and position."""
+    feed = fan_out(sinks)
+    writer = messages.writeStream.foreachBatch(lambda batch, batch_id: feed(keyed_tick_rows(batch, market), batch_id))
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
 def realtime_tick_index(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Streams the whole tick topic into the real-time index with stable document ids, so
     repeated ticks from overlapping polls collapse, and returns the index's final state."""
     run = run_dir(spark, "realtime_tick_index")
     upsert = upsert_sink(f"{run}/index_rows", BulkIndexWriter(FolderTransport(f"{run}/index")), market.realtime_index)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(keyed_tick_rows(spread(batch), market), batch_id)
-
-    messages = stream_table(spark, data_dir, "tick_messages")
-    query = messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint")
-    await_done(with_trigger(query, None).start())
+    await_done(start_upserts(stream_table(spark, data_dir, "tick_messages"), [upsert], f"{run}/checkpoint", None, market))
     return read_index_state(spark, f"{run}/index_rows").select(*REALTIME_COLUMNS, "local_date")
 
 
 # A repeated tick record is the same vendor trade delivered again, by an overlapping poll or a
-# producer retry.
-RECORD_KEY = ("ticker", "local_date", "id")
+# producer retry.  Without a vendor id, it is a record with the same contents.
+RECORD_KEY = ("ticker", "local_date", "_trade")
 
 
 def dedup_within_watermark(rows: DataFrame, delay: str = "1 hour", key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Drops repeated tick records inside the stream: a record whose ``key`` was already seen
     within ``delay`` of event time is dropped.  Opt-in, because rows later than the watermark
     are dropped too."""
-    return rows.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(key))
+    contents = F.to_json(F.struct("time", "price", "volume", "match_type", "total_minutes"))
+    named = rows.withColumn("_trade", F.when(F.col("id").isNull(), contents).otherwise(F.concat(F.lit("id "), "id")))
+    return named.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(key)).drop("_trade")
 
 
 def tick_dedup_watermark(spark: SparkSession, data_dir: str, delay: str = "1 hour", market: Market = DEFAULT_MARKET) -> DataFrame:
@@ -184,13 +188,21 @@ def run_realtime_from_topic(
     console_rows: int = 20,
     min_partitions: int | None = None,
     market: Market = DEFAULT_MARKET,
+    state_path: str | None = None,
 ) -> StreamingQuery:
     """Starts the real-time job on the intraday Kafka topic: each micro-batch is printed and
     bulk-indexed into the real-time index, both fed from one read of the topic.  The default
-    trigger starts a micro-batch as soon as the previous one ends."""
+    trigger starts a micro-batch as soon as the previous one ends.
+
+    With ``state_path`` documents are upserted by (ticker, local date, minute) and versioned by
+    arrival, so repeated ticks collapse and an older record that comes later replaces nothing; the
+    rows are kept there too (see ``read_index_state``)."""
     messages = read_topic(
         spark, topic=market.tick_topic, bootstrap_servers=bootstrap_servers,
         starting_offsets=starting_offsets, min_partitions=min_partitions,
     )
+    if state_path:
+        return start_upserts(messages, [console_sink(console_rows), upsert_sink(state_path, index_writer, market.realtime_index)],
+                             checkpoint, trigger, market)
     sinks = [console_sink(console_rows), index_sink(index_writer, market.realtime_index)]
     return start_realtime(messages, sinks, checkpoint, trigger, session_only, market)
