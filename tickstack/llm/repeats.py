@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstack.llm.texts import map_texts
+from tickstack.llm.texts import map_texts, settled
 
 MIN_WORDS = 40
 #: A sentence with its closing marks, or what is left of a line.
@@ -44,7 +44,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     holds one of their sentences."""
     cut = (map_texts(docs, f"units {UNITS}", lambda: lambda texts: [(units(t),) for t in texts])
            .select("doc_id", F.inline("units")))
-    first = (cut.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
+    # Settled, so that the join deals out both sides itself and can split a sentence with many copies.
+    first = settled(cut.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select(F.col("digest").alias("of"), "first"))
     again = (cut.join(first, F.col("digest") == F.col("of"))
              .where((F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.unit") != F.col("unit")))
