@@ -324,8 +324,8 @@ def test_further_secrets_and_redaction(spark):
 
 def test_personal_data_patterns_and_model(spark):
     """Addresses and numbers here are made up for the test."""
-    weights = personal_data.trained()
-    kinds = lambda text: [(k, text[a:b]) for k, a, b in personal_data.personal_spans(text, weights)[1]]
+    score = personal_data.scorer(personal_data.trained())
+    kinds = lambda text: [(k, text[a:b]) for k, a, b in personal_data.personal_spans(text, score)[1]]
     assert kinds("mail jo.do@a1.example.com or +1 (555) 010-7788 now") == [("email", "jo.do@a1.example.com"), ("phone", "+1 (555) 010-7788")]
     # What the patterns miss: a country code left out, a number that runs into the next one.
     assert kinds("call (555) 010-7788 now") == [("phone", "(555) 010-7788")]
@@ -338,6 +338,22 @@ def test_personal_data_patterns_and_model(spark):
     assert got[2]["spans"] == ""
 
 
+def test_addresses_match_the_plain_pattern():
+    plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    rng = random.Random(1)
+    for _ in range(20000):
+        text = "".join(rng.choice(("a", "@", ".", "1", "@b.c", "_", "%", " ", "-", "é", "1.2")) for _ in range(rng.randint(0, 14)))
+        assert list(personal_data.addresses(text)) == [m.span() for m in plain.finditer(text)], text
+
+
+@pytest.mark.parametrize("text", ["x" * 1_000_000 + "@", "1" * 1_000_000, "+1 " + "(" * 1_000_000, "call +1 (555) 010-7788 " * 20_000, "é token=abcdefgh " * 20_000])
+def test_very_long_texts_take_one_pass(text):
+    """Numbers and credentials here are made up for the test."""
+    score = personal_data.scorer(personal_data.trained())
+    assert len(personal_data.personal_spans(text, score)[1]) == text.count("010-7788")
+    assert len(secret_scan.scanner().spans(text)) == text.count("token") + (text[0] == "1")
+
+
 def test_repeated_passages(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))

@@ -22,6 +22,8 @@ import hashlib
 import math
 import random
 import re
+import string
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,12 +32,15 @@ from pyspark.sql import DataFrame
 from tickstack.llm.texts import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
+#: Those of numbers.  An address is found from its ``@``, which takes one pass over a text of any kind.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+BYTES = re.compile(r"[0-9]+(\.[0-9]+){3}")
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
 TRIGGER = re.compile(r"[0-9@]")
 STRETCH = re.compile(r"\S*(?:[\x20\t]\S*[0-9@]\S*)*")
@@ -43,6 +48,9 @@ HINTS = {"phone": "phone", "tel": "phone", "call": "phone", "fax": "phone", "mob
          "ip": "ip", "host": "ip", "version": "none", "page": "none", "order": "none", "isbn": "none", "in": "none"}
 #: Tokens in a span at most.
 LONGEST = 16
+#: Layouts whose scores a worker remembers, and how long these may be.
+REMEMBERED, LAYOUT = 200_000, 100
+SAME_LAYOUT = str.maketrans(string.digits + string.ascii_letters, "9" * 10 + "a" * 52)
 
 
 def passes_check_digit(digits: str) -> bool:
@@ -56,14 +64,24 @@ def valid(kind: str, match: str) -> bool:
         return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match.split("."))
     if kind == "card":
         return 16 <= len(digits) <= 19 and passes_check_digit(digits)
-    return kind == "email" or 8 <= len(digits) <= 15
+    return 8 <= len(digits) <= 15
+
+
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each e-mail address."""
+    at = 0
+    for m in DOMAIN.finditer(text):
+        before = text[at : m.start()]
+        mailbox = len(before) - len(before.rstrip(MAILBOX))
+        at = m.end() if mailbox else m.start() + 1
+        if mailbox:
+            yield m.start() - mailbox, m.end()
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of valid matches, by kind and start."""
-    needs = {"email": "@", "phone": "+"}
-    return [(kind, m.start(), m.end()) for kind, pattern in PATTERNS.items() if needs.get(kind, "") in text
-            for m in pattern.finditer(text) if valid(kind, m[0])]
+    return [("email", *span) for span in addresses(text)] + [
+        (kind, m.start(), m.end()) for kind, pattern in PATTERNS.items() for m in pattern.finditer(text) if valid(kind, m[0])]
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
@@ -78,37 +96,54 @@ def stretches(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def span_features(text: str, start: int, end: int, hint: str) -> list[str]:
-    span = text[start:end]
+def layout_features(span: str) -> list[str]:
+    """What a span looks like, whichever digits and letters it holds."""
     digits = sum(c.isdigit() for c in span)
     layout = re.sub(r"a+", "a", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]+", "9", span)))
     groups = "-".join(str(min(len(g), 20)) for g in re.findall(r"[0-9]+", span)[:6])
-    touches = (start > 0 and text[start - 1].isalnum()) + 2 * (end < len(text) and text[end].isalnum())
-    before, after = text[max(0, start - 1) : start], text[end : end + 2]
-    joined = before in tuple("+.-(/@_:=") and before != "" or after[:1] in tuple("-@/_") and after != "" or bool(re.match(r"\.\w", after))
     return ["any", f"digits {min(digits, 20)}", f"groups {groups}" if "@" not in span else "address",
             f"layout {layout}" if "@" not in span else f"dots {min(span.rpartition('@')[2].count('.'), 2)}",
-            f"touches {touches}", f"joined {joined}", f"hint {hint}",
-            f"letters {any(c.isalpha() for c in span)} at {'@' in span}",
-            f"bytes {layout == '9.9.9.9' and valid('ip', span)}"]
+            f"letters {any(c.isalpha() for c in span)} at {'@' in span}"]
+
+
+def context(text: str, start: int, end: int) -> tuple[int, bool, bool]:
+    """Which sides of a span touch letters or digits, whether marks join it to more text, and whether it
+    is four numbers that fit a byte each."""
+    before, after = text[start - 1 : start] if start else "", text[end : end + 2]
+    touches = before.isalnum() + 2 * after[:1].isalnum()
+    joined = before != "" and before in "+.-(/@_:=" or after != "" and after[0] in "-@/_" or bool(re.match(r"\.\w", after))
+    return touches, joined, bool(BYTES.fullmatch(text, start, end)) and valid("ip", text[start:end])
+
 
+def context_features(hint: str, touches: int, joined: bool, fits: bool) -> list[str]:
+    return [f"touches {touches}", f"joined {joined}", f"hint {hint}", f"bytes {fits}"]
 
-def candidates(text: str, start: int, end: int) -> tuple[int, list[tuple[int, int, int, int, list[str]]]]:
-    """How many tokens a stretch has, and its candidate spans: (first token, token after the last, start,
-    end, features).  A candidate holds an ``@`` or at least four digits."""
-    tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text, start, end)]
+
+def hint_before(text: str, start: int) -> str:
+    """What the last word before a stretch says about it."""
     words = re.findall(r"[^\W\d_]+", text[max(0, start - 24) : start])
-    hint = HINTS.get(words[-1].lower(), "") if words else ""
-    found = []
+    return HINTS.get(words[-1].lower(), "") if words else ""
+
+
+def candidates(text: str, tokens: list[tuple[int, int]], taken: bytes) -> Iterator[tuple[int, int, int, int]]:
+    """Candidate spans over the tokens of a stretch, by first token: (first token, token after the last, start,
+    end).  A candidate holds an ``@`` or at least four digits, and no character that is ``taken``."""
     for i, (a, _) in enumerate(tokens):
+        if not (text[a].isalnum() or text[a] in "+("):
+            continue
         digits = at = 0
         for j in range(i, min(i + LONGEST, len(tokens))):
             x, b = tokens[j]
             digits += (b - x) * text[x].isdigit()
             at += text[x] == "@"
-            if (digits >= 4 or at == 1) and at < 2 and text[b - 1].isalnum() and (text[a].isalnum() or text[a] in "+("):
-                found.append((i, j + 1, a, b, span_features(text, a, b, hint)))
-    return len(tokens), found
+            if at > 1 or taken[x]:
+                break
+            if (digits >= 4 or at) and text[b - 1].isalnum():
+                yield i, j + 1, a, b
+
+
+def tokens_of(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    return [m.span() for m in TOKEN.finditer(text, start, end)]
 
 
 def training_lines(n: int = 400, seed: int = 7) -> list[tuple[str, list[tuple[int, int, str]]]]:
@@ -171,9 +206,11 @@ def trained(rounds: int = 12, rate: float = 0.5, decay: float = 1e-3) -> dict[st
     for text, truth in training_lines():
         right = {(a, b): KINDS.index(kind) for a, b, kind in truth}
         for start, end in stretches(text):
-            n, spans = candidates(text, start, end)
+            tokens, hint = tokens_of(text, start, end), hint_before(text, start)
+            n, spans = len(tokens), list(candidates(text, tokens, bytes(len(text))))
             if spans:
-                rows = np.array([[names.setdefault(f, len(names)) for f in s[4]] for s in spans])
+                rows = np.array([[names.setdefault(f, len(names)) for f in
+                                  layout_features(text[a:b]) + context_features(hint, *context(text, a, b))] for _, _, a, b in spans])
                 target = np.zeros((len(spans), len(KINDS)))
                 for k, s in enumerate(spans):
                     if (s[2], s[3]) in right:
@@ -192,24 +229,39 @@ def trained(rounds: int = 12, rate: float = 0.5, decay: float = 1e-3) -> dict[st
     return {name: weights[k].tolist() for name, k in names.items()}
 
 
-def model_spans(text: str, weights: dict[str, list[float]]) -> list[tuple[str, int, int]]:
-    """The best segmentation's spans, by dynamic programming over each stretch."""
+def scorer(weights: dict[str, list[float]]) -> Callable[[str, str, int, int], tuple[float, int]]:
+    """The function that gives a candidate's best score and kind.  A feature never seen in training costs 1."""
+    def total(features: list[str]) -> list[float]:
+        known = [weights[f] for f in features if f in weights]
+        return [sum(w[k] for w in known) - len(features) + len(known) for k in range(len(KINDS))]
+
+    by_layout = lru_cache(REMEMBERED)(lambda span: total(layout_features(span)))
+    by_context = lru_cache(None)(lambda *seen: total(context_features(*seen)))  # a few hundred at most
+
+    def score(text: str, hint: str, start: int, end: int) -> tuple[float, int]:
+        span = text[start:end].translate(SAME_LAYOUT)
+        own = by_layout(span) if len(span) <= LAYOUT else total(layout_features(span))
+        return max((x + y, k) for k, (x, y) in enumerate(zip(own, by_context(hint, *context(text, start, end)))))
+
+    return score
+
+
+def model_spans(text: str, score: Callable, taken: bytes) -> list[tuple[str, int, int]]:
+    """The best segmentation's spans outside what is ``taken``, by dynamic programming over each stretch."""
     found = []
     for start, end in stretches(text):
-        n, spans = candidates(text, start, end)
-        if not spans:
-            continue
+        tokens, hint = tokens_of(text, start, end), hint_before(text, start)
         ending: dict[int, list] = {}
-        for i, j, a, b, features in spans:
-            known = [weights[f] for f in features if f in weights]
-            score, kind = max((sum(w[k] for w in known), k) for k in range(len(KINDS)))
-            unseen = len(features) - len(known)
-            if score - unseen > 0:
-                ending.setdefault(j, []).append((score - unseen, i, kind, a, b))
+        for i, j, a, b in candidates(text, tokens, taken):
+            value, kind = score(text, hint, a, b)
+            if value > 0:
+                ending.setdefault(j, []).append((value, i, kind, a, b))
+        if not ending:
+            continue
         best: list[tuple[float, tuple | None]] = [(0.0, None)]
-        for t in range(1, n + 1):
+        for t in range(1, len(tokens) + 1):
             best.append(max([(best[t - 1][0], None), *((best[s[1]][0] + s[0], s) for s in ending.get(t, ()))], key=lambda x: x[0]))
-        t = n
+        t = len(tokens)
         while t:
             chosen = best[t][1]
             if chosen:
@@ -222,13 +274,15 @@ def joined(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def personal_spans(text: str, weights: dict[str, list[float]]) -> tuple[list, list]:
+def personal_spans(text: str, score: Callable) -> tuple[list, list]:
     """The patterns' spans, and these with the model's further ones."""
     if not TRIGGER.search(text):
         return [], []
     base = pattern_spans(text)
-    more = [s for s in model_spans(text, weights) if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
-    return base, sorted(base + more, key=lambda s: (KINDS.index(s[0]), s[1]))
+    taken = bytearray(len(text))
+    for _, start, end in base:
+        taken[start:end] = b"\1" * (end - start)
+    return base, sorted(base + model_spans(text, score, taken), key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -236,9 +290,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     digest cover the patterns, ``spans`` the model's finds too."""
     weights = trained()
 
-    def one(text):
-        base, spans = personal_spans(text or "", weights)
+    def one(text, score):
+        base, spans = personal_spans(text or "", score)
         return (*(sum(s[0] == kind for s in base) for kind in KINDS), hashlib.sha256(joined(base).encode()).hexdigest(), joined(spans))
 
-    return map_texts(docs, "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string",
-                     lambda: lambda texts: [one(t) for t in texts])
+    def start():
+        score = scorer(weights)
+        return lambda texts: [one(t, score) for t in texts]
+
+    return map_texts(docs, "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string", start)

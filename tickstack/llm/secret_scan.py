@@ -171,8 +171,9 @@ class Scanner:
                             if self.long_enough(self.rules[n], data[start:end]):
                                 found.append((kind, start, end))
         if found and len(data) != len(text):
-            points = lambda k: len(data[:k].decode("utf-8"))
-            found = [(kind, points(start), points(end)) for kind, start, end in found]
+            # A code point's first byte is none of 0x80 to 0xBF.
+            points = np.concatenate(([0], np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)))
+            found = [(kind, int(points[start]), int(points[end])) for kind, start, end in found]
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
     @staticmethod
