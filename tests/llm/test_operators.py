@@ -161,6 +161,13 @@ def test_sampling_favours_quality(spark):
     assert taken[0] + taken[1] == 10000 and taken[1] > 2 * taken[0]
 
 
+def test_low_quality_documents_do_not_share_a_range(spark):
+    """Most documents of a source have little weight; no task may have to sort a large share of them."""
+    docs = spark.range(50_000).selectExpr("id doc_id", "'w' text", "'s' source", "if(id % 10 = 0, 1.0, 0.001) quality")
+    plan = mixing.keyed(docs, F.struct("doc_id"), F.col("quality"))
+    assert plan.groupBy("source", "slot").count().agg(F.max("count")).first()[0] < 50
+
+
 def test_token_counts(docs, rows):
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
     got = {r["doc_id"]: (r["n_bytes"], r["n_tokens"], r["over_limit"]) for r in OPERATORS["tokens"](docs).collect()}

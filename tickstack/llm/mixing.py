@@ -6,9 +6,10 @@ replacement: each document draws an exponential key divided by its quality weigh
 (Efraimidis and Spirakis), and documents are taken in key order until the words left are used up.
 The document on that boundary gives only its first words, so that sources meet their targets.
 
-Sampling a source does not sort it in one task.  Keys fall into ``SLOTS`` equal ranges; the sizes
-of the ranges, a small table, give every range its running total, and only within a range are
-documents sorted.
+Sampling a source does not sort it in one task.  Keys fall into ranges, ``SLOTS`` for each doubling;
+the sizes of the ranges, a small table, give every range its running total, and only within a range
+are documents sorted.  A quality weight only moves keys along that scale, so that no range holds more
+than 1 / (3 * SLOTS) or so of its source, whatever the weights are.
 
 Defined cases: a null or blank text has size 0 and is never taken; a null source is a source of its
 own, last in order; documents with equal keys are taken smallest size first; rows that repeat a
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 WEIGHTS = (3, 1, 2)
-#: Ranges of sampling keys per source.  A source of ten billion documents has some two million in each.
-SLOTS = 4096
+#: Ranges of sampling keys per doubling.  A source of ten billion documents has some three million in the fullest.
+SLOTS = 1024
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -57,20 +58,23 @@ def plainness(text: str = "text") -> Column:
     return F.pow(plain / F.greatest(F.length(text), F.lit(1)), F.lit(8))
 
 
-def mix_sources(docs: DataFrame, row: Column, quality: Column | None = None, weights: tuple[int, ...] = WEIGHTS,
-                share: float = 1.5, most: float = 2.0, seed: int = 42) -> DataFrame:
-    """One row per document of ``docs``: ``row`` (what the caller wants to keep of it), ``size`` in
-    words, ``source_size``, its source's ``target`` and ``taken``, the words that the mix takes of
-    it, repeats counted."""
+def keyed(docs: DataFrame, row: Column, quality: Column | None = None, seed: int = 42) -> DataFrame:
+    """(row, source, size, place, slot): each document's words, its sampling key and the key's range."""
     quality = F.lit(1.0) if quality is None else F.greatest(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1e-6))
     rows = docs.select(
         row.alias("row"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         quality.alias("quality"), "doc_id")
-    # The order of uniform draws to the power 1 / quality is that of exponential keys / quality.
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 1) / F.lit(float(2**53))
-    rows = (rows.withColumn("place", 1 - F.pow(uniform, 1 / F.col("quality")))
-            .withColumn("slot", F.floor(F.col("place") * SLOTS)).drop("doc_id", "quality"))
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / F.lit(float(2**52))  # never 0 or 1
+    return (rows.withColumn("place", -F.log(uniform) / F.col("quality"))
+            .withColumn("slot", F.floor(F.log2("place") * SLOTS)).drop("doc_id", "quality"))
+
 
+def mix_sources(docs: DataFrame, row: Column, quality: Column | None = None, weights: tuple[int, ...] = WEIGHTS,
+                share: float = 1.5, most: float = 2.0, seed: int = 42) -> DataFrame:
+    """One row per document of ``docs``: ``row`` (what the caller wants to keep of it), ``size`` in
+    words, ``source_size``, its source's ``target`` and ``taken``, the words that the mix takes of
+    it, repeats counted."""
+    rows = keyed(docs, row, quality, seed)
     slots = rows.groupBy("source", "slot").agg(F.sum("size").alias("words"))
     sizes = slots.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
