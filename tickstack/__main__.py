@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tickstack.plans import bars, index, messages, quotes, ticks, trades
-from tickstack.streaming import archive, publisher, realtime
+from tickstack.plans import bars, index, late_bars, messages, quotes, ticks, trades
+from tickstack.streaming import archive, intraday, publisher, realtime
 
-MODULES = (bars, quotes, ticks, messages, trades, index, archive, realtime, publisher)
+MODULES = (bars, quotes, ticks, messages, trades, index, archive, realtime, publisher, late_bars, intraday)
 
 
 def jobs() -> dict:
