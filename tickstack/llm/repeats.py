@@ -4,7 +4,8 @@ Texts are cut into lines and these into sentences.  Each unit is normalised and
 digests are grouped over the whole corpus.  The earliest occurrence, by ``doc_id`` and position,
 stays; the others are repeats.  Neighbouring repeats form passages, and passages of at least
 ``MIN_WORDS`` words are removed, so that stock phrases which many documents share stay in place.
-Passages keep their offsets in the original text.
+A copied stretch begins and ends inside sentences, which then match nothing: half of one of 50 words
+may be lost that way, and the limit allows for it.  Passages keep their offsets in the original text.
 
 A unit that a large share of all documents holds is counted before the shuffle, and the join that
 marks its copies is one that adaptive execution splits.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickstack.llm.texts import map_texts, settled
 
-MIN_WORDS = 40
+MIN_WORDS = 25
 #: A sentence with its closing marks, or what is left of a line.
 UNIT = re.compile(r"[^\s.!?][^\n.!?]*(?:[.!?]+(?![\s])[^\n.!?]*)*[.!?]*")
 UNITS = "array<struct<unit:int,start:int,end:int,words:int,digest:binary>>"
