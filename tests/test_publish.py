@@ -150,9 +150,9 @@ def test_bulk_writer_bounds_requests_and_fails_on_rejects(spark, data_root, scra
     d = sf(data_root)
     docs = index_actions(bars.weekly_ranking(spark, d), "stock_historical")
     target = os.path.join(scratch, "index")
-    BulkIndexWriter(FolderTransport(target), max_bytes=4000, max_actions=7).write(docs)
+    sent = BulkIndexWriter(FolderTransport(target), max_bytes=4000, max_actions=7).write(docs)
     written = read_requests(spark, target).collect()
-    assert len(written) == docs.count()
+    assert sent == len(written) == docs.count()
     assert max(r.request_bytes for r in written) <= 4000
     per_request = {}
     for r in written:
@@ -168,6 +168,20 @@ def test_bulk_writer_bounds_requests_and_fails_on_rejects(spark, data_root, scra
         BulkIndexWriter(rejecting).write(docs)
 
 
+@pytest.mark.parametrize("batch_rows", (1, 3, 100))
+def test_requests_are_full_whatever_the_batches(spark, scratch, batch_rows):
+    # Made-up documents: 40 bytes a pair of lines, and one that is longer than a request may be.
+    rows = [("{}", "x" * (36 if k != 5 else 500)) for k in range(12)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        docs = spark.createDataFrame(rows, "action string, document string").coalesce(1)
+        assert BulkIndexWriter(FolderTransport(scratch), max_bytes=125, max_actions=10).write(docs) == 12
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sizes = [os.path.getsize(os.path.join(scratch, name)) for name in sorted(os.listdir(scratch)) if name.startswith("request")]
+    assert sizes == [120, 80, 504, 120, 120]
+
+
 def test_empty_frame_sends_no_request(spark, scratch):
     calls = os.path.join(scratch, "calls")
     empty = spark.createDataFrame([], "action string, document string")

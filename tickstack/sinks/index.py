@@ -1,8 +1,8 @@
 """Bulk indexing of documents into a search index.
 
-Documents are built with Spark expressions (one action line and one document line per row)
-and sent from the executors: each task cuts its rows into requests bounded in bytes and in
-actions and hands each request body to a transport.  A response that reports rejected items
+Request lines and their sizes are built with Spark expressions and sent from the executors: each
+task takes them in Arrow batches, cuts these into requests bounded in bytes and in actions and
+hands each request body to a transport.  A response that reports rejected items
 fails the task, so Spark retries it; with ``id_cols`` every document carries a stable ``_id``
 and a retried or repeated write replaces documents instead of adding copies.
 """
@@ -13,8 +13,10 @@ import json
 import sys
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,19 +53,25 @@ def index_actions(
     return df.select(*extra, *keep, action.alias("action"), document_json(*cols).alias("document"))
 
 
-def _chunks(rows: Iterable, max_bytes: int, max_actions: int):
-    body: list[str] = []
-    size = 0
-    for row in rows:
-        pair = row["action"] + "\n" + row["document"] + "\n"
-        n = len(pair.encode("utf-8"))
-        if body and (size + n > max_bytes or len(body) >= max_actions):
-            yield "".join(body)
-            body, size = [], 0
-        body.append(pair)
-        size += n
-    if body:
-        yield "".join(body)
+def _requests(batches: Iterable[pa.RecordBatch], max_bytes: int, max_actions: int) -> Iterator[tuple[str, int]]:
+    """(body, actions) of each request: as many of the batches' ``lines`` (``bytes`` long each) as fit.  One
+    that is too long for any request is sent alone."""
+    parts: list[str] = []
+    size = count = 0
+    for batch in batches:
+        lines, ends = batch.column("lines"), np.concatenate(([0], np.cumsum(batch.column("bytes").to_numpy())))
+        at = 0
+        while at < len(lines):
+            fits = int(np.searchsorted(ends, ends[at] + max_bytes - size, "right")) - 1
+            to = min(max(fits, at + (not count)), at + max_actions - count)
+            if to > at:
+                parts += lines.slice(at, to - at).to_pylist()
+                size, count, at = size + int(ends[to] - ends[at]), count + to - at, to
+            if at < len(lines):
+                yield "".join(parts), count
+                parts, size, count = [], 0, 0
+    if count:
+        yield "".join(parts), count
 
 
 def check_response(response: dict) -> None:
@@ -88,7 +96,8 @@ class BulkIndexWriter:
         self.max_bytes = max_bytes
         self.max_actions = max_actions
 
-    def write(self, actions: DataFrame) -> None:
+    def write(self, actions: DataFrame) -> int:
+        """Sends all documents and returns how many there were."""
         from pyspark import cloudpickle
 
         # The task code below lives in this module; shipping the module with the task means
@@ -97,15 +106,18 @@ class BulkIndexWriter:
         factory, max_bytes, max_actions = self.transport_factory, self.max_bytes, self.max_actions
         write_id = uuid.uuid4().hex
 
-        def send_partition(rows):
+        def send_all(batches):
             from pyspark import TaskContext
 
             send = None
-            for body in _chunks(rows, max_bytes, max_actions):
+            for body, count in _requests(batches, max_bytes, max_actions):
                 send = send or factory(f"{write_id}-{TaskContext.get().partitionId():05d}")
                 check_response(send(body))
+                yield pa.RecordBatch.from_pydict({"sent": [count]})
 
-        actions.select("action", "document").foreachPartition(send_partition)
+        lines = F.concat("action", F.lit("\n"), "document", F.lit("\n"))
+        ready = actions.select(lines.alias("lines")).select("lines", F.octet_length("lines").cast("long").alias("bytes"))
+        return ready.mapInArrow(send_all, "sent long").agg(F.coalesce(F.sum("sent"), F.lit(0))).first()[0]
 
 
 class HttpTransport:
