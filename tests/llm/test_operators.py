@@ -367,7 +367,7 @@ def test_repeated_passages(spark):
     sentence = lambda n: " ".join(word() for _ in range(n)).capitalize() + "."
     shared, short = " ".join(sentence(12) for _ in range(5)), sentence(9)
     rows = [(k, f"{short} {sentence(10)} {shared if k in (3, 5, 8) else sentence(20)} {sentence(8)}\n{sentence(6)}") for k in range(10)]
-    rows += [(20, rows[5][1].replace(shared, shared.upper())), (30, None), (31, ""), (32, shared + "\n" + shared)]
+    rows += [(20, rows[5][1].replace(shared, shared.upper())), (30, None), (31, ""), (32, shared + "\n" + shared), (None, shared), (None, shared)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     found = repeats.repeated_passages(docs)
     texts = dict(rows)

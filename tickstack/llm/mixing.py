@@ -9,7 +9,8 @@ The document on that boundary gives only its first words, so that sources meet t
 Sampling a source does not sort it in one task.  Keys fall into ranges, ``SLOTS`` for each doubling;
 the sizes of the ranges, a small table, give every range its running total, and only within a range
 are documents sorted.  A quality weight only moves keys along that scale, so that no range holds more
-than 1 / (3 * SLOTS) or so of its source, whatever the weights are.
+than 1 / (3 * SLOTS) or so of its source, whatever the weights are.  Keys are drawn from the id and the
+text together, so that many documents without an id do not share one.
 
 Defined cases: a null or blank text has size 0 and is never taken; a null source is a source of its
 own, last in order; documents with equal keys are taken smallest size first; rows that repeat a
@@ -63,10 +64,10 @@ def keyed(docs: DataFrame, row: Column, quality: Column | None = None, seed: int
     quality = F.lit(1.0) if quality is None else F.greatest(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1e-6))
     rows = docs.select(
         row.alias("row"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        quality.alias("quality"), "doc_id")
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / F.lit(float(2**52))  # never 0 or 1
+        quality.alias("quality"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
+    uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / F.lit(float(2**52))  # never 0 or 1
     return (rows.withColumn("place", -F.log(uniform) / F.col("quality"))
-            .withColumn("slot", F.floor(F.log2("place") * SLOTS)).drop("doc_id", "quality"))
+            .withColumn("slot", F.floor(F.log2("place") * SLOTS)).drop("draw", "quality"))
 
 
 def mix_sources(docs: DataFrame, row: Column, quality: Column | None = None, weights: tuple[int, ...] = WEIGHTS,

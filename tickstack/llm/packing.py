@@ -119,7 +119,7 @@ def places(counts: dict[int, int], length: int) -> Iterator[tuple[int, int, int,
 def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """``pieces`` (with ``length``) plus ``sequence_id`` and ``offset``.  Offsets in a sequence have no gaps."""
     spark = pieces.sparkSession
-    pieces = settled(pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS))))
+    pieces = settled(pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(PARTS))))
     parts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     table = spark.createDataFrame(list(places(counts, length)),

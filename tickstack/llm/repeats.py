@@ -11,7 +11,8 @@ A unit that a large share of all documents holds is counted before the shuffle,
 marks its copies is one that adaptive execution splits.
 
 Defined cases: a null or blank text has no units; a repeat inside one document counts like any other;
-rows that repeat a ``doc_id`` are one document; an empty table gives an empty result.
+rows that repeat a ``doc_id`` are one document; those without one take no part, since nothing could
+name their passages; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def units(text: str | None) -> list[dict]:
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, start, end, n_words, first_doc_id): passages to remove, and the first document that
     holds one of their sentences."""
-    cut = (map_texts(docs, f"units {UNITS}", lambda: lambda texts: [(units(t),) for t in texts])
+    cut = (map_texts(docs.where(docs["doc_id"].isNotNull()), f"units {UNITS}", lambda: lambda texts: [(units(t),) for t in texts])
            .select("doc_id", F.inline("units")))
     # Settled, so that the join deals out both sides itself and can split a sentence with many copies.
     first = settled(cut.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
