@@ -384,3 +384,30 @@ def test_backlog_in_several_batches_gives_the_same_index(spark, data_root, scrat
         assert len([n for n in os.listdir(store) if n.startswith("batch_id=")]) == (3 if files == 1 else 1)
         states.append(read_index_state(spark, store).collect())
     assert_same_rows(*states, "batches")
+
+
+def test_landed_ticks_in_many_files_lose_no_record_to_the_watermark(spark, scratch):
+    """The newest ticks come first, in more files than two micro-batches of a live stream hold: the
+    watermark of one batch drops late rows from the next but one on."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tickstack.sources.files import FILES_PER_BATCH
+    from tickstack.streaming.realtime import tick_dedup_watermark
+
+    inbox = os.path.join(scratch, "tick_messages.parquet")
+    os.makedirs(inbox)
+    last = dt.datetime(2024, 6, 28, 7, 0, tzinfo=dt.timezone.utc)
+    n = 2 * FILES_PER_BATCH + 5
+    for i in range(n):
+        # Made-up tick messages, a day apart; each file repeats its own trade.
+        value = f'[{{"ticker":"AAA","time":"13:30:00","price":1.0,"id":"t{i}","total_minutes":255}}]'.encode()
+        rows = [{"key": b"AAA", "value": value, "topic": "t", "partition": 0, "offset": 2 * i + k,
+                 "timestamp": last - dt.timedelta(days=i), "timestampType": 0} for k in range(2)]
+        arrive(inbox, i, pa.Table.from_pylist(rows, schema=pa.schema([
+            ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+            ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])))
+        os.utime(os.path.join(inbox, f"part-{i}.parquet"), (1_700_000_000 + i,) * 2)
+    got = [r.id for r in tick_dedup_watermark(spark, scratch).collect()]
+    assert sorted(got) == sorted(f"t{i}" for i in range(n))

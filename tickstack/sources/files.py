@@ -52,12 +52,14 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """A file stream over ``path``: a folder that receives parquet files, or a single parquet
     file (streamed from its folder through a file-name filter).  A backlog is read in several
-    micro-batches of at most ``max_files_per_trigger`` files."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    micro-batches of at most ``max_files_per_trigger`` files, or with None in a single one."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or ".")

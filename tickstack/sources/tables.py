@@ -15,8 +15,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Table ``name`` of ``data_dir`` read as a file stream."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Table ``name`` of ``data_dir`` read as a file stream (see ``stream_parquet``)."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name], max_files_per_trigger)
 
 

@@ -166,9 +166,11 @@ def dedup_within_watermark(rows: DataFrame, delay: str = "1 hour", key: Sequence
 
 
 def tick_dedup_watermark(spark: SparkSession, data_dir: str, delay: str = "1 hour", market: Market = DEFAULT_MARKET) -> DataFrame:
-    """The tick stream with repeated records dropped within an event-time watermark."""
+    """The tick stream with repeated records dropped within an event-time watermark.  The landed
+    topic is one micro-batch: its files are in no order of event time, so in later batches the
+    watermark would drop older records that have not been seen yet."""
     run = run_dir(spark, "tick_dedup_watermark")
-    rows = realtime_rows(stream_table(spark, data_dir, "tick_messages"), market).withColumn(
+    rows = realtime_rows(stream_table(spark, data_dir, "tick_messages", None), market).withColumn(
         "local_date", local_date("kafka_ts", market.exchange_tz)
     )
     deduped = dedup_within_watermark(rows, delay).select(*REALTIME_COLUMNS, "local_date")
