@@ -411,3 +411,17 @@ def test_landed_ticks_in_many_files_lose_no_record_to_the_watermark(spark, scrat
         os.utime(os.path.join(inbox, f"part-{i}.parquet"), (1_700_000_000 + i,) * 2)
     got = [r.id for r in tick_dedup_watermark(spark, scratch).collect()]
     assert sorted(got) == sorted(f"t{i}" for i in range(n))
+
+
+def test_landed_polls_that_span_many_files_are_published_whole(spark, data_root, scratch):
+    from tickstack.sources.files import FILES_PER_BATCH
+    from tickstack.streaming.publisher import publish_minute_ticks_stream
+
+    inbox, n = os.path.join(scratch, "trades.parquet"), FILES_PER_BATCH + 50
+    os.makedirs(inbox)
+    trades = pq.read_table(os.path.join(data_root, "sf0.01", "trades.parquet")).slice(0, 20 * n)
+    for i in range(n):
+        arrive(inbox, i, trades.take(list(range(i, len(trades), n))))
+    messages = lambda df: sorted((r.poll_id, bytes(r.key), bytes(r.value)) for r in df.collect())
+    got = publish_minute_ticks_stream(spark, scratch)
+    assert messages(got) == messages(ticks.publish_minute_ticks(spark, scratch))

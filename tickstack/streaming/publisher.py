@@ -90,9 +90,10 @@ def compact_tick_snapshot(spark: SparkSession, snapshot_path: str) -> int | None
 
 def publish_minute_ticks_stream(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Streams all landed trades through the publisher until caught up and returns the
-    messages written to the topic."""
+    messages written to the topic.  They are one micro-batch, because a poll's trades may lie in
+    several files and must arrive together."""
     run = run_dir(spark, "publish_minute_ticks_stream")
-    trades = stream_table(spark, data_dir, "trades")
+    trades = stream_table(spark, data_dir, "trades", None)
     await_done(start_publisher(trades, f"{run}/topic", f"{run}/snapshot", f"{run}/checkpoint", None, market))
     return read_published(spark, f"{run}/topic")
 
