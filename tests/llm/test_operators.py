@@ -329,6 +329,29 @@ def test_further_secrets_and_redaction(spark):
     assert got == ["é use [secret] or [secret]' now", None, "clean"]
 
 
+def test_private_keys_go_as_a_whole():
+    """Keys here are random characters made up for the test."""
+    rng = random.Random(4)
+    run = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(n))
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF0123456789ABCDEF\n\n"
+    for kind in ("", "RSA ", "ENCRYPTED ", "OPENSSH "):
+        first, last = f"-----BEGIN {kind}PRIVATE KEY-----", f"-----END {kind}PRIVATE KEY-----"
+        for width, lines, tail in ((64, 12, 22), (70, 3, 6), (64, 2, 62), (8, 3, 2)):
+            body = "\n".join([*(run(width) for _ in range(lines)), run(tail) + "=="])
+            for head in ("", fields):
+                key = f"{first}\n{head}{body}\n{last}"
+                forms = [key, key.replace("\n", "\r\n"), key.replace("\n", "\\n"), key.replace("\n", "\\r\\n"), key.replace("\n", " "),
+                         key.replace("\n", "\n    "), key.replace("\n", "\n> "), key.replace("\n", '\\n" +\n  "')]
+                if width > 8:
+                    forms += [form.partition("-----END")[0].rstrip("\\nr\r\n >+\"") for form in forms]
+                for form in forms:
+                    assert secret_scan.without_secrets(f"é before {form}\nIt is followed by prose.") == "é before [secret]\nIt is followed by prose.", form
+    # Lines that are only spoken of take no prose with them, and two keys are two secrets.
+    prose = "is the first line of such a file, and this sentence goes on until we come to"
+    assert secret_scan.without_secrets(f"{first} {prose} {last}.") == f"[secret] {prose} {last}."
+    assert secret_scan.without_secrets(f"{key}\n{key}") == "[secret]\n[secret]"
+
+
 def test_personal_data_patterns_and_model(spark):
     """Addresses and numbers here are made up for the test."""
     score = personal_data.scorer(personal_data.trained())

@@ -8,6 +8,8 @@ match can end here, the rule's own small automata, run backwards and then forwar
 leftmost start and the furthest end.
 
 Matches of a rule do not overlap, and one that is too short is dropped together with its text.
+A private key is found by its first line; the span goes on over the key itself to its last line, or as
+far as the key's characters go if that line is missing.
 
 Defined cases: a null text is an empty one; rules may overlap each other; rows that repeat a
 ``doc_id`` are scanned each; an empty table gives an empty result.
@@ -33,6 +35,7 @@ class Rule(NamedTuple):
     pattern: str
     least: int = 0  # bytes of the match
     value: int = 0  # bytes after the first ":" or "=", blanks and a quote
+    rest: re.Pattern | None = None  # what belongs to the secret after the match
 
 
 def any_case(word: str) -> str:
@@ -40,12 +43,21 @@ def any_case(word: str) -> str:
 
 
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
+#: A private key after its first line.  Up to its last line there may be header fields, quotes, line marks and
+#: written-out line ends, but no prose.  Without a last line: header fields, long runs of base64 and a shorter one.
+KEY_REST = re.compile(rb"""
+    (?: (?!-----|(?:[A-Za-z][a-z]{0,15}[,.:;]?\s{1,2}){8}) [A-Za-z0-9+/=\s\\"'`,.:;<>&\#%*|$_-] )*+ -----END\ [A-Z\ ]*PRIVATE\ KEY-----
+  | (?: MARK | Proc-Type:\s*4,ENCRYPTED | DEK-Info:\s*[A-Z0-9-]+(?:,[0-9A-Fa-f]+)? | [A-Za-z-]{1,40}:\ (?:(?!-----)[^\n\\])*+(?:\n|\\n) )*+
+    [A-Za-z0-9+/=]{16,}+ (?: MARK*+ [A-Za-z0-9+/=]{16,}+ )*+
+    (?: MARK*+ (?: (?:[A-Za-z0-9+/]{4}){0,3} (?:[A-Za-z0-9+/]{4}|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==) (?![A-Za-z0-9+/=])
+                 | [A-Za-z0-9+/=]{1,15}\s*\Z ) )?
+""".replace(b"MARK", rb"""(?:\\[nrt]|[+/]{1,2}\s|[\s\\"'`,>\#*|])"""), re.VERBOSE)
 RULES = (
     *(Rule("assign", any_case(name) + ASSIGNED, value=6) for name in ("password", "passwd", "secret", "token")),
     Rule("assign", any_case("api") + "_?" + any_case("key") + ASSIGNED, value=6),
     Rule("access", "AKIA[A-Z0-9]+", 20),
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z\x20]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z\x20]*PRIVATE KEY-----", rest=KEY_REST),
     Rule("code_host", "gh[opsru]_[A-Za-z0-9]+", 40),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]+", 24),
     Rule("cloud", "AIza[A-Za-z0-9_-]+", 39),
@@ -167,7 +179,10 @@ class Scanner:
                         length = self.backward[n].furthest(memoryview(data)[done[kind] : at + 1][::-1])
                         if length:
                             start = at + 1 - length
-                            done[kind] = end = start + self.forward[n].furthest(memoryview(data)[start:])
+                            end = start + self.forward[n].furthest(memoryview(data)[start:])
+                            if self.rules[n].rest and (rest := self.rules[n].rest.match(data, end)):
+                                end = rest.end()
+                            done[kind] = end
                             if self.long_enough(self.rules[n], data[start:end]):
                                 found.append((kind, start, end))
         if found and len(data) != len(text):
