@@ -4,7 +4,8 @@ Each stage of ``STAGES`` takes (spark, docs, folder of the input tables) and ret
 is written as Parquet and read again as the next stage's documents.  All but the last return the
 columns of ``documents``.
 
-1. ``languages``        drops documents that are in no language: without text or without a letter
+1. ``languages``        drops documents that are in no language, without text or without a letter, and
+                        names the language of those that come without one, if others have theirs
 2. ``near_duplicates``  keeps one document, the one with the smallest id, of each group of near copies
 3. ``secrets``          replaces credentials in the texts by a mark
 4. ``mix``              takes each source to its target weight; repeated epochs repeat documents
@@ -30,7 +31,8 @@ def languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     row = docs.select(F.struct("*").alias("row"), "text")
-    return language.predict(row, model, keep=("row",)).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    told = language.predict(row, model, keep=("row",)).where(F.col("lang_pred") != language.UNKNOWN)
+    return told.select(*(F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

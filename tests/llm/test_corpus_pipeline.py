@@ -43,3 +43,12 @@ def test_stages_take_empty_tables_nulls_and_repeated_rows(spark):
 def test_run_on_a_folder(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.count() > 100 and packed.where("offset + length > 2048").count() == 0
+
+
+def test_missing_languages_are_filled_in(spark):
+    english, german = "The weather was fine and they walked through the woods.", "Das Wetter war gut und sie gingen durch den Wald."
+    rows = [(k, (english, german)[k % 2], ("en", "de")[k % 2], "s", 50) for k in range(20)]
+    rows += [(20, "They walked and the weather was fine.", None, "s", 37), (21, "Sie gingen durch den Wald und das Wetter war gut.", None, "s", 49),
+             (22, german, "en", "s", 50)]
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.languages(spark, spark.createDataFrame(rows, DOCS), "").collect()}
+    assert got == {k: lang for k, _, lang, *_ in rows} | {20: "en", 21: "de"}
