@@ -8,7 +8,8 @@ columns of ``documents``.
                         names the language of those that come without one, if others have theirs
 2. ``near_duplicates``  keeps one document, the one with the smallest id, of each group of near copies
 3. ``secrets``          replaces credentials in the texts by a mark
-4. ``mix``              takes each source to its target weight; repeated epochs repeat documents
+4. ``mix``              takes each source to its target weight, to the nearest whole document; repeated
+                        epochs repeat documents
 5. ``sequences``        tokenises the documents and packs them into sequences
 
 Rows without a ``doc_id`` pass the second stage as they are, since nothing can name them; rows that
@@ -49,7 +50,7 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return mixing.realised(mixing.mix_sources(docs, F.struct("*"), mixing.plainness()))
+    return mixing.realised(mixing.whole_documents(mixing.mix_sources(docs, F.struct("*"), mixing.plainness())))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tickstack.llm import mixing
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -52,3 +55,14 @@ def test_missing_languages_are_filled_in(spark):
              (22, german, "en", "s", 50)]
     got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.languages(spark, spark.createDataFrame(rows, DOCS), "").collect()}
     assert got == {k: lang for k, _, lang, *_ in rows} | {20: "en", 21: "de"}
+
+
+def test_mix_takes_documents_whole(spark):
+    texts = {k: " ".join(f"w{k}" for _ in range(7 + 90 * (k % 5))) for k in range(60)}
+    rows = [(k, t, "en", f"s{k % 3}", len(t)) for k, t in texts.items()]
+    docs = spark.createDataFrame([*rows, (60, "", "en", "s0", 0)], DOCS)
+    got = corpus_pipeline.mix(spark, docs, "").collect()
+    assert all(r["text"] == texts[r["doc_id"]] and r["n_chars"] == len(r["text"]) for r in got)
+    targets = {r["source"]: r["target"] for r in mixing.mix_sources(docs, F.struct("source")).select("row.source", "target").distinct().collect()}
+    for source, target in targets.items():
+        assert abs(sum(len(r["text"].split()) for r in got if r["source"] == source) - target) <= 367 / 2 + 1

@@ -4,7 +4,8 @@ Every source gets a target in words.  A source whose target exceeds its size is
 whole, as often as it fits (complete epochs).  The remaining fraction is sampled without
 replacement: each document draws an exponential key divided by its quality weight
 (Efraimidis and Spirakis), and documents are taken in key order until the words left are used up.
-The document on that boundary gives only its first words, so that sources meet their targets.
+The document on that boundary gives only its first words, so that sources meet their targets;
+``whole_documents`` takes it whole or not at all instead.
 
 Sampling a source does not sort it in one task.  Keys fall into ranges, ``SLOTS`` for each doubling;
 the sizes of the ranges, a small table, give every range its running total, and only within a range
@@ -93,6 +94,13 @@ def mix_sources(docs: DataFrame, row: Column, quality: Column | None = None, wei
             .select("row", "size", "source_size", "target", taken.cast("long").alias("taken")))
 
 
+def whole_documents(mixed: DataFrame) -> DataFrame:
+    """``mixed`` without documents taken in part: the one on a source's boundary is taken whole or not at
+    all, whichever is nearer to the target."""
+    times = F.round(F.col("taken") / F.col("size"))
+    return mixed.withColumn("taken", F.when(F.col("taken") > 0, (times * F.col("size")).cast("long")).otherwise(0))
+
+
 def realised(mixed: DataFrame) -> DataFrame:
     """The documents of a mix (``row`` must hold the whole document): each as often as it was taken
     whole, then its first words if it was taken in part, with ``n_chars`` to match."""
