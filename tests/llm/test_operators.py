@@ -329,6 +329,16 @@ def test_further_secrets_and_redaction(spark):
     assert got == ["é use [secret] or [secret]' now", None, "clean"]
 
 
+def test_repeated_passages_in_scripts_without_blanks(spark):
+    rng = random.Random(7)
+    for first, last, end in (("一", "龥", "。"), ("ก", "ฮ", "\n")):
+        sentence = lambda: "".join(chr(rng.randint(ord(first), ord(last))) for _ in range(20)) + end
+        shared, short = "".join(sentence() for _ in range(4)), sentence()
+        texts = {k: sentence() + (shared if k in (1, 3) else short) + sentence() for k in range(6)}
+        found = repeats.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+        assert [(r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]].strip(), r["first_doc_id"]) for r in found] == [(3, shared.strip(), 1)]
+
+
 def test_private_keys_go_as_a_whole():
     """Keys here are random characters made up for the test."""
     rng = random.Random(4)

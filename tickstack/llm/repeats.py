@@ -4,6 +4,7 @@ Texts are cut into lines and these into sentences.  Each unit is normalised and
 digests are grouped over the whole corpus.  The earliest occurrence, by ``doc_id`` and position,
 stays; the others are repeats.  Neighbouring repeats form passages, and passages of at least
 ``MIN_WORDS`` words are removed, so that stock phrases which many documents share stay in place.
+Where a script puts no blanks between words, their number is told from that of the letters.
 A copied stretch begins and ends inside sentences, which then match nothing: half of one of 50 words
 may be lost that way, and the limit allows for it.  Passages keep their offsets in the original text.
 
@@ -27,7 +28,11 @@ from tickstack.llm.texts import map_texts, settled
 
 MIN_WORDS = 25
 #: A sentence with its closing marks, or what is left of a line.
-UNIT = re.compile(r"[^\s.!?][^\n.!?]*(?:[.!?]+(?![\s])[^\n.!?]*)*[.!?]*")
+UNIT = re.compile(r"[^\s.!?。！？｡][^\n.!?。！？｡]*(?:[.!?]+(?![\s.!?。！？｡])[^\n.!?。！？｡]*)*[.!?。！？｡]*")
+#: Letters of scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: So many of these letters count as a word.
+LETTERS = 2
 UNITS = "array<struct<unit:int,start:int,end:int,words:int,digest:binary>>"
 
 
@@ -37,7 +42,8 @@ def units(text: str | None) -> list[dict]:
     for k, m in enumerate(UNIT.finditer(text or "")):
         words = m[0].lower().split()
         digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
-        found.append({"unit": k, "start": m.start(), "end": m.end(), "words": len(words), "digest": digest})
+        n = len(words) if m[0].isascii() else max(len(words), len(UNSPACED.findall(m[0])) // LETTERS)
+        found.append({"unit": k, "start": m.start(), "end": m.end(), "words": n, "digest": digest})
     return found
 
 
