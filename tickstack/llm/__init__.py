@@ -13,6 +13,9 @@ and returns a DataFrame.  Text is read whole; rows are only moved between tasks
 * ``simhash``        near-duplicate groups by fingerprint distance
 * ``personal_data``  personal data, by patterns and a segment model
 * ``secret_scan``    credentials, by one automaton over all rules
+* ``alignment``      how the tokens of two vocabularies correspond
+* ``conversations``  conversations repaired at the least cost
+* ``sharding``       a corpus in random order, in shards of equal size
 
 ``jobs`` applies each of them to the tables of a folder.
 """

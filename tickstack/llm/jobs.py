@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstack.llm import (hamming_search, language, line_quality, mixing, packing, personal_data, repeats, secret_scan, simhash,
-                           token_counts)
+from tickstack.llm import (alignment, hamming_search, language, line_quality, mixing, packing, personal_data, repeats, secret_scan,
+                           sharding, simhash, token_counts)
 
 #: Neighbours that a search returns.
 NEIGHBOURS = 10
@@ -73,3 +73,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials."""
     return secret_scan.find_secrets(documents(spark, data_dir))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order, dealt out to shards of equally many."""
+    placed = sharding.sharded(sharding.shuffled(documents(spark, data_dir)))
+    text = F.coalesce("row.text", F.lit(""))
+    return placed.select("row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_links(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return alignment.align_tokens(documents(spark, data_dir), tokenizers or os.environ["TOKENIZER_DIR"])

@@ -20,12 +20,13 @@ import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickstack.llm.texts import map_texts, settled
 
@@ -37,14 +38,28 @@ PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 PARTS = 1024
 
 
-@lru_cache(maxsize=1)
-def encoder(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of ``folder`` with the special tokens its JSON file names."""
+def ranks(folder: str) -> dict[bytes, int]:
+    """The ids of the byte-level vocabulary of ``folder`` by the bytes that they stand for."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+
+
+@lru_cache(maxsize=1)
+def encoder(folder: str) -> Callable[[str], list[int]]:
+    """The function that gives a text's ids in the byte-level vocabulary of ``folder``, special tokens of its
+    JSON file included."""
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
         special = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks(folder), special_tokens=special)
+    whole = lru_cache(maxsize=1)(lambda: Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # its split pattern gives up on about a million blanks in a row
+            return whole().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, folder: str, length: int = LENGTH, end: int = 0) -> DataFrame:
@@ -54,7 +69,7 @@ def token_pieces(docs: DataFrame, folder: str, length: int = LENGTH, end: int =
         encode = encoder(folder)
 
         def pieces(text: str | None) -> tuple[list[dict]]:
-            ids = array("I", encode.encode(text or "", allowed_special="all"))
+            ids = array("I", encode(text or ""))
             ids.append(end)
             first = len(ids) % length or length
             cuts = [0, *range(first, len(ids) + 1, length)]

@@ -46,6 +46,8 @@ TRIGGER = re.compile(r"[0-9@]")
 STRETCH = re.compile(r"\S*(?:[\x20\t]\S*[0-9@]\S*)*")
 HINTS = {"phone": "phone", "tel": "phone", "call": "phone", "fax": "phone", "mobile": "phone", "card": "card", "visa": "card",
          "ip": "ip", "host": "ip", "version": "none", "page": "none", "order": "none", "isbn": "none", "in": "none"}
+#: Digits in the groups of national phone numbers, the first of which begins with 0, as written in Europe.
+NATIONAL = ((2, 2, 2, 2, 2), (4, 3, 2, 2), (4, 7), (5, 6), (3, 4, 4))
 #: Tokens in a span at most.
 LONGEST = 16
 #: Layouts whose scores a worker remembers, and how long these may be.
@@ -61,7 +63,8 @@ def passes_check_digit(digits: str) -> bool:
 def valid(kind: str, match: str) -> bool:
     digits = re.sub(r"[^0-9]", "", match)
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match.split("."))
+        parts = [p.lstrip("0") for p in match.split(".")]
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     if kind == "card":
         return 16 <= len(digits) <= 19 and passes_check_digit(digits)
     return 8 <= len(digits) <= 15
@@ -158,7 +161,9 @@ def training_lines(n: int = 400, seed: int = 7) -> list[tuple[str, list[tuple[in
         "ip": [lambda: ".".join(byte() for _ in range(4))],
         "card": [lambda: number(16), lambda: " ".join(number(4) for _ in range(4)), lambda: "-".join(number(4) for _ in range(4))],
         "phone": [lambda: f"+{rng.randint(1, 99)} ({number(3)}) {number(3)}-{number(4)}", lambda: f"({number(3)}) {number(3)}-{number(4)}",
-                  lambda: f"{number(3)}-{number(3)}-{number(4)}", lambda: f"+{rng.randint(1, 99)} {number(3)} {number(3)} {number(4)}"],
+                  lambda: f"{number(3)}-{number(3)}-{number(4)}", lambda: f"+{rng.randint(1, 99)} {number(3)} {number(3)} {number(4)}",
+                  *(lambda digits=digits: " ".join(("0" * (k == 0) + number(n - (k == 0))) for k, n in enumerate(digits))
+                    for digits in NATIONAL)],
         "none": [lambda: str(rng.randint(1900, 2030)), lambda: f"{rng.randint(1990, 2030)}-{number(2)}-{number(2)}", lambda: f"{number(1)}.{number(1)}.",
                  lambda: f"{number(2)}:{number(2)}:{number(2)}", lambda: f"{number(4)}.{number(2)}", lambda: number(rng.choice((5, 6, 7, 8))),
                  lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40)), lambda: f"{number(1)},{number(3)},{number(3)}",
