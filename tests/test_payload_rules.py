@@ -28,12 +28,12 @@ def java_text(f):
 
 
 def typed(kind, v):
-    if v is None or isinstance(v, bool) and kind != "string":
+    if v is None or isinstance(v, bool):
         return None
     if kind == "string":
         if isinstance(v, float):
             return java_text(v)
-        return v if isinstance(v, str) else (json.dumps(v) if isinstance(v, bool) else str(v))
+        return v if isinstance(v, str) else str(v)
     if kind == "double":
         return float(v) if isinstance(v, (int, float)) else None
     if kind == "long":
@@ -89,14 +89,25 @@ def test_spark_renders_decimals_in_string_fields_that_way(spark):
     assert got == {i: java_text(f) for i, f in enumerate(floats)}
 
 
+def flattened(spark, texts):
+    """(message, position, record) of every record that the payloads yield."""
+    arrival = dt.datetime(2024, 1, 10, 7, 46, tzinfo=dt.timezone.utc)
+    msgs = spark.createDataFrame([(b"K", t.encode(), "t", 0, i, arrival, 0) for i, t in enumerate(texts)], MESSAGE)
+    return sorted((r.offset, r.pos, tuple(r[n] for n in TICK_RECORD.fieldNames()))
+                  for r in flatten_messages(msgs, TICK_RECORD, with_position=True).collect())
+
+
+def test_text_fields_take_no_objects_arrays_or_booleans(spark):
+    texts = ['{"ticker": false}', '{"ticker": "false", "id": true}', '{"id": {"a": 1, "a": 2}, "ticker": "[x"}',
+             '[{"id": [{"a": 1, "a": 2}], "ticker": "{", "match_type": "true"}, null, {"id": 7, "ticker": {}}]', '{"id": [], "ticker": "[]"}']
+    record = lambda **fields: tuple(fields.get(n) for n in TICK_RECORD.fieldNames())
+    assert flattened(spark, texts) == [
+        (0, 0, record()), (1, 0, record(ticker="false")), (2, 0, record(ticker="[x")),
+        (3, 0, record(ticker="{", match_type="true")), (3, 1, record()), (3, 2, record(id="7")), (4, 0, record(ticker="[]"))]
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(payload, min_size=1, max_size=12))
 def test_flattening_follows_the_rules(spark, texts):
-    arrival = dt.datetime(2024, 1, 10, 7, 46, tzinfo=dt.timezone.utc)
-    msgs = spark.createDataFrame([(b"K", t.encode(), "t", 0, i, arrival, 0) for i, t in enumerate(texts)], MESSAGE)
-    got = sorted(
-        (r.offset, r.pos, tuple(r[n] for n in TICK_RECORD.fieldNames()))
-        for r in flatten_messages(msgs, TICK_RECORD, with_position=True).collect()
-    )
     want = sorted((i, p, rec) for i, t in enumerate(texts) for p, rec in enumerate(by_hand(t)))
-    assert got == want
+    assert flattened(spark, texts) == want

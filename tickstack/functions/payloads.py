@@ -10,6 +10,7 @@ the value, so 1e3 reads as "1000.0").  Text after the JSON value makes the paylo
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -47,14 +48,20 @@ def parse_records(text: Column | str, record: T.StructType) -> Column:
     def doubtful(x: Column) -> Column:
         return reduce(Column.__or__, [F.coalesce(x[n].rlike(_NO_TEXT), F.lit(False)) for n in strings])
 
-    def checked(x: Column, raw: Column) -> Column:
-        kind = lambda n: F.schema_of_variant(raw[n])
-        wrong = lambda n: kind(n).startswith("OBJECT") | kind(n).startswith("ARRAY") | (kind(n) == "BOOLEAN")
-        return F.struct(*[(F.when(wrong(n), None).otherwise(x[n]) if n in strings else x[n]).alias(n) for n in names])
+    def read_as(kind: T.DataType) -> Column:
+        return F.from_json(text, T.ArrayType(T.StructType([T.StructField(n, kind) for n in strings])), _STRICT)
 
-    # Only payloads with such a text are read a second time, for the types of their string fields.
-    typed = F.from_json(text, T.ArrayType(T.StructType([T.StructField(n, T.VariantType()) for n in strings])), _STRICT)
-    return F.when(F.exists(found, doubtful), F.zip_with(found, typed, checked)).otherwise(
+    def either(x: Column, y: Column, seen: Callable[[Column], Column]) -> Column:
+        return F.struct(*[(seen(x[n]) | y[n].isNotNull()).alias(n) for n in strings])
+
+    def checked(x: Column, wrong: Column) -> Column:
+        return F.struct(*[(F.when(wrong[n], None).otherwise(x[n]) if n in strings else x[n]).alias(n) for n in names])
+
+    # Only payloads with such a text are read again, for string fields that hold an object, an array or a boolean.
+    nested = F.zip_with(read_as(T.MapType(T.StringType(), T.StringType())), read_as(T.ArrayType(T.StringType())),
+                        lambda x, y: either(x, y, Column.isNotNull))
+    wrong = F.zip_with(nested, read_as(T.BooleanType()), lambda x, y: either(x, y, lambda seen: seen))
+    return F.when(F.exists(found, doubtful), F.zip_with(found, wrong, checked)).otherwise(
         F.transform(found, lambda x: F.struct(*[x[n].alias(n) for n in names])))
 
 

@@ -18,7 +18,6 @@ BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 TICK_TIME_FORMAT = "HH:mm:ss"
 _DAY_MICROS = 86_400_000_000
-_MINUTE_MICROS = 60_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -26,9 +25,11 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_wall_clock(text: Column | str, pattern: str, tz: str = "UTC") -> Column:
-    """Instant of ``text`` read exactly in ``pattern`` as the wall clock of ``tz``; null if it
-    does not parse (surrounding spaces, other layouts and impossible values all give null)."""
-    return F.try_to_timestamp(F.concat(_col(text), F.lit(" " + tz)), F.lit(pattern + " VV"))
+    """Instant of ``text`` read exactly in ``pattern``, which begins with yyyy-, as the wall clock of
+    ``tz``; null if it does not parse (surrounding spaces, other layouts, years of more than four
+    digits or with a sign, and impossible values all give null)."""
+    four_digit_year = F.substring(_col(text), 5, 1) == "-"
+    return F.when(four_digit_year, F.try_to_timestamp(F.concat(_col(text), F.lit(" " + tz)), F.lit(pattern + " VV")))
 
 
 def bar_event_time(time: Column | str = "time") -> Column:
@@ -88,11 +89,6 @@ def utc_text(ts: Column | str, with_time: bool = True) -> Column:
     return F.when(_col(ts).isNotNull(), F.concat_ws(" ", day, clock))
 
 
-def local_minute_of_day(ts: Column | str, tz: str) -> Column:
-    """Minutes since local midnight of instant ``ts`` in zone ``tz``."""
-    return F.floor(F.pmod(local_micros(ts, tz), F.lit(_DAY_MICROS)) / _MINUTE_MICROS).cast("int")
-
-
 def stitch_local_time(day: Column | str, time: Column | str, tz: str) -> Column:
     """Instant of local calendar ``day`` at time of day ``time`` (HH:mm:ss) in zone ``tz``;
     null when the time does not parse."""
