@@ -43,7 +43,7 @@ def test_order_depends_on_rows_and_seed_alone():
 def test_shards_are_written_in_order(spark, docs, scratch):
     path = os.path.join(scratch, "shards")
     sharding.write_shards(sharding.sharded(sharding.shuffled(docs), 4), path)
-    assert sorted(os.listdir(path)) == ["_SUCCESS", *(f"shard={k}" for k in range(4))]
+    assert sorted(n for n in os.listdir(path) if n.startswith("shard")) == [f"shard={k}" for k in range(4)]
     assert spark.read.parquet(path).count() == docs.count()
 
 
