@@ -413,15 +413,35 @@ def test_landed_ticks_in_many_files_lose_no_record_to_the_watermark(spark, scrat
     assert sorted(got) == sorted(f"t{i}" for i in range(n))
 
 
-def test_landed_polls_that_span_many_files_are_published_whole(spark, data_root, scratch):
-    from tickstack.sources.files import FILES_PER_BATCH
-    from tickstack.streaming.publisher import publish_minute_ticks_stream
-
-    inbox, n = os.path.join(scratch, "trades.parquet"), FILES_PER_BATCH + 50
+def test_polls_that_span_micro_batches_are_published_whole(spark, data_root, scratch):
+    """Every poll's rows are dealt out over four files, each a micro-batch of its own; the stream is restarted
+    between them."""
+    inbox = os.path.join(scratch, "trades.parquet")
     os.makedirs(inbox)
-    trades = pq.read_table(os.path.join(data_root, "sf0.01", "trades.parquet")).slice(0, 20 * n)
-    for i in range(n):
-        arrive(inbox, i, trades.take(list(range(i, len(trades), n))))
-    messages = lambda df: sorted((r.poll_id, bytes(r.key), bytes(r.value)) for r in df.collect())
-    got = publish_minute_ticks_stream(spark, scratch)
-    assert messages(got) == messages(ticks.publish_minute_ticks(spark, scratch))
+    trades = pq.read_table(os.path.join(data_root, "sf0.01", "trades.parquet")).slice(0, 4000)
+    topic, snap, checkpoint = (os.path.join(scratch, n) for n in ("topic", "snapshot", "checkpoint"))
+    for first in (0, 2):
+        for i in (first, first + 1):
+            arrive(inbox, i, trades.take(list(range(i, len(trades), 4))))
+        await_done(start_publisher(stream_parquet(spark, inbox, TRADES, 1), topic, snap, checkpoint, None))
+    assert len([n for n in os.listdir(topic) if n.startswith("batch_id=")]) == 4
+    want = {r.poll_id: (bytes(r.key), parsed_json(r.value)) for r in ticks.publish_minute_ticks(spark, scratch).collect()}
+    assert {r.poll_id: (bytes(r.key), parsed_json(r.value)) for r in read_published(spark, topic).collect()} == want
+    for r in read_tick_snapshot(spark, snap).collect():
+        assert len(r.records) == len(want[r.poll_id][1])
+
+
+def test_polls_leave_the_state_of_a_live_publisher(spark, data_root, scratch):
+    import datetime as dt
+
+    from tickstack.streaming.publisher import whole_polls
+
+    at = dt.datetime(2024, 1, 10, 3, tzinfo=dt.timezone.utc)
+    trade = lambda poll, day: (poll, poll, "AAA", dt.date(2024, 1, 10), "09:20:00", 1.0, 1, "Buy", "x", at + dt.timedelta(days=day))
+    inbox = os.path.join(scratch, "inbox")
+    for polls in ([(1, 0)], [(2, 9)], [(3, 9)], [(4, 0), (5, 9)]):
+        spark.createDataFrame([trade(*p) for p in polls], TRADES).coalesce(1).write.mode("append").parquet(inbox)
+        query = whole_polls(stream_parquet(spark, inbox, TRADES), "2 days").writeStream.outputMode("update").foreachBatch(
+            lambda batch, n: batch.write.mode("overwrite").parquet(f"{scratch}/out/batch_id={n}"))
+        await_done(query.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    assert sorted(r.poll_id for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3, 5]
