@@ -3,13 +3,14 @@ overlapping polls, and daily bars rolled up from those trades."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstack.functions.prices import scale_price
 from tickstack.functions.times import in_trading_session
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.sources.tables import read_table
+from tickstack.workspace import run_dir
 
 TRADE_KEY = ("ticker", "trade_date", "id")
 
@@ -77,3 +78,31 @@ def session_vwap_of(trades: DataFrame, market: Market = DEFAULT_MARKET) -> DataF
 def session_vwap(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Volume-weighted average price per symbol, day and trading session, each trade counted once."""
     return session_vwap_of(known_trades_of(read_table(spark, data_dir, "trades")), market)
+
+
+#: Size of the quantile sketches.  Their rank error is about 0.1 %, also after merging.
+SKETCH_K = 4096
+
+
+def daily_sizes(trades: DataFrame) -> DataFrame:
+    """One small summary of trade sizes for each symbol and date: the number of trades and a quantile sketch."""
+    known = known_trades_of(trades).dropna(subset=["volume"])
+    return known.groupBy("ticker", "trade_date").agg(
+        F.count(F.lit(1)).alias("trades"), F.kll_sketch_agg_bigint("volume", F.lit(SKETCH_K)).alias("sizes"))
+
+
+def size_profile(summaries: DataFrame, *by: str | Column) -> DataFrame:
+    """Trades and typical sizes over the daily ``summaries`` of each group, from these alone."""
+    merged = summaries.groupBy(*by).agg(F.sum("trades").alias("trades"), F.kll_merge_agg_bigint("sizes", F.lit(SKETCH_K)).alias("_sizes"))
+    quantiles = {f"volume_p{p}": F.kll_sketch_get_quantile_bigint("_sizes", F.lit(p / 100)) for p in (50, 90, 99)}
+    return merged.withColumns(quantiles).drop("_sizes")
+
+
+def trade_size_profile(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stores the daily summaries at ``path`` (by default a new table of this run) and answers every calendar month
+    from them."""
+    path = path or f"{run_dir(spark, 'trade_size_profile')}/summaries"
+    summaries = daily_sizes(read_table(spark, data_dir, "trades"))
+    summaries.write.parquet(path)
+    stored = spark.read.schema(summaries.schema).parquet(path)
+    return size_profile(stored, "ticker", F.trunc("trade_date", "month").alias("month"))
