@@ -16,10 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tickstack.plans import bars, index, late_bars, messages, quotes, ticks, trades
-from tickstack.streaming import archive, intraday, publisher, realtime
+from tickstack.plans import bars, calendar, history, index, late_bars, messages, quotes, ticks, trades
+from tickstack.streaming import archive, intraday, publisher, realtime, search, tick_store
 
-MODULES = (bars, quotes, ticks, messages, trades, index, archive, realtime, publisher, late_bars, intraday)
+MODULES = (bars, quotes, ticks, messages, trades, index, archive, realtime, publisher, late_bars, intraday,
+           calendar, history, search, tick_store)
 
 
 def jobs() -> dict:
