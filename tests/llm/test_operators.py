@@ -228,9 +228,9 @@ def test_near_duplicates(docs, rows):
     assert got == {d: (f"{p:016x}", name[d]) for d, p in prints.items()}
 
 
-@pytest.mark.parametrize("spread,pairs", [(3, 200_000), (12, 7), (40, 50)])
-def test_trie_finds_every_link(spark, monkeypatch, spread, pairs):
-    """Clusters of values a few bits apart, chains included, also with very little room for node pairs."""
+@pytest.mark.parametrize("spread,pairs,group", [(3, 200_000, 1_000_000), (12, 7, 1_000_000), (40, 50, 1_000_000), (3, 200_000, 3), (12, 50, 1)])
+def test_trie_finds_every_link(spark, monkeypatch, spread, pairs, group):
+    """Clusters of values a few bits apart, chains included, also with very little room for node pairs and groups."""
     monkeypatch.setattr(simhash, "PAIRS", pairs)
     rng = random.Random(spread)
     prints = {0, 1, 2**63, 2**64 - 1}
@@ -240,7 +240,7 @@ def test_trie_finds_every_link(spark, monkeypatch, spread, pairs):
             at ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, min(spread, 7))))
             prints.add(at)
     signed = lambda x: x - (1 << 64) if x >> 63 else x
-    links = simhash.near_links(spark.createDataFrame([(signed(p),) for p in prints], "bits long"))
+    links = simhash.near_links(spark.createDataFrame([(signed(p),) for p in prints], "bits long"), group=group)
     from tickstack.llm.groups import connected
     root = {r["node"]: r["root"] for r in connected(links).collect()}
     name = groups({signed(p): p for p in prints}, lambda a, b: (a ^ b).bit_count() <= 4)

@@ -11,6 +11,10 @@ with itself: pairs of nodes descend together, add up the bits in which they diff
 once these exceed ``d`` or once all that is below them is linked already.  A task returns one link for
 each fingerprint at most, however many lie close together.
 
+Fingerprints of one template's copies can agree on a pair of blocks in any number.  Those of a pair that more
+than ``GROUP`` share are dealt out again, by the same rule on the bits outside the pair: they still differ in at most
+``d`` of these, so no link is lost.
+
 Defined cases: a null or blank text has the fingerprint 0, which links like any other; a text of fewer
 words than a shingle is one shingle; a null ``doc_id`` is never a group's name unless all are null;
 rows that repeat a ``doc_id`` come back as often; an empty table gives an empty result.
@@ -24,7 +28,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.llm.groups import connected
@@ -34,6 +38,8 @@ SHINGLE, DISTANCE = 4, 4
 #: Node pairs expanded at a time, which bounds a task's memory.
 PAIRS = 200_000
 HASHES = 65_536
+#: Fingerprints that agree on a pair of blocks and still meet in one task.
+GROUP = 1_000_000
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
@@ -123,20 +129,39 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
         yield tuple(np.concatenate(x) for x in zip(*kept))
 
 
-def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """(a, b): links that join all of ``prints`` (``bits``, distinct) within ``distance`` bits."""
-    blocks = distance + 2
-    edges = [64 * k // blocks for k in range(blocks + 1)]
+def dealt(value: str, width: int, blocks: int) -> tuple[Column, int]:
+    """A (key, rest) for each pair of the ``blocks`` into which ``value``, a number of ``width`` bits, is cut: which pair it is
+    with its bits, and the bits outside it.  Also gives the number of bits that keys have."""
+    edges = [width * k // blocks for k in range(blocks + 1)]
+    pairs = list(combinations(range(blocks), 2))
+
+    def joined(of) -> Column:
+        bits = F.lit(0).cast("long")
+        for k in of:
+            size = edges[k + 1] - edges[k]
+            bits = F.shiftleft(bits, size) + F.shiftrightunsigned(value, edges[k]).bitwiseAND(F.lit((1 << size) - 1))
+        return bits
 
-    def key(n, i, j):
-        block = lambda k: F.shiftrightunsigned("bits", edges[k]).bitwiseAND(F.lit((1 << edges[k + 1] - edges[k]) - 1))
-        width = edges[j + 1] - edges[j]
-        return F.shiftleft(F.lit(n).cast("long"), 48) + F.shiftleft(block(i), width) + block(j)
+    room = 2 * -(-width // blocks)
+    keys = [F.struct((F.lit(n << room) + joined(pair)).alias("key"), joined(k for k in range(blocks) if k not in pair).alias("rest"))
+            for n, pair in enumerate(pairs)]
+    return F.array(*keys), room + len(pairs).bit_length()
 
-    keys = F.array(*(key(n, i, j) for n, (i, j) in enumerate(combinations(range(blocks), 2))))
+
+def near_links(prints: DataFrame, distance: int = DISTANCE, group: int = GROUP) -> DataFrame:
+    """(a, b): links that join all of ``prints`` (``bits``, distinct) within ``distance`` bits."""
+    blocks = distance + 2
+    keys, _ = dealt("bits", 64, blocks)
+    met = prints.select("bits", F.inline(keys))
+    if prints.count() > group:  # else no group can be larger
+        again, size = dealt("rest", 64 - 2 * (64 // blocks), blocks)
+        large = settled(met.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > group).select("key"))
+        whole = met.join(large, "key", "left_anti").select("bits", F.shiftleft("key", size).alias("key"))
+        parts = met.join(large, "key", "left_semi").select("bits", F.shiftleft("key", size).alias("first"), F.inline(again))
+        met = whole.unionByName(parts.select("bits", (F.col("first") + F.col("key")).alias("key")))
     # The order of signed numbers differs from that of their bits in the first bit alone, so the
     # sign bit is turned before sorting and turned back when read.
-    dealt = prints.select(F.explode(keys).alias("meet"), F.col("bits").bitwiseXOR(F.lit(-(1 << 63))).alias("turned"))
+    ready = met.select(F.col("key").alias("meet"), F.col("bits").bitwiseXOR(F.lit(-(1 << 63))).alias("turned"))
 
     def run(batches):
         for group, turned in whole_groups(batches):
@@ -148,7 +173,7 @@ def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
             signed = values.view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(signed[linked]), pa.array(signed[label[linked]])], names=["a", "b"])
 
-    return (dealt.repartition("meet").sortWithinPartitions("meet", "turned").mapInArrow(run, "a long, b long")
+    return (ready.repartition("meet").sortWithinPartitions("meet", "turned").mapInArrow(run, "a long, b long")
             .distinct())
 
 
@@ -157,9 +182,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     prints = settled(fingerprints(docs, shingle))
     classes = settled(prints.groupBy("bits").agg(F.min("doc_id").alias("first")))
     groups = connected(near_links(classes.select("bits"), distance))
-    classes = (classes.join(groups, classes["bits"] == groups["node"], "left")
-               .select("bits", "first", F.coalesce("root", "bits").alias("group")))
-    names = classes.groupBy("group").agg(F.min("first").alias("component_id"))
+    # Settled, so that the join deals out both sides itself and can split a group of many fingerprints.
+    classes = settled(classes.join(groups, classes["bits"] == groups["node"], "left")
+                      .select("bits", "first", F.coalesce("root", "bits").alias("group")))
+    names = settled(classes.groupBy("group").agg(F.min("first").alias("component_id")))
     named = classes.join(names, "group").select(F.col("bits").alias("of"), "component_id")
     return prints.join(named, prints["bits"] == named["of"]).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
