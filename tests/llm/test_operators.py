@@ -288,6 +288,27 @@ def test_languages_told_apart(spark):
     assert got[902]["lang_pred"] in syllables and all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_scripts_of_many_letters_are_told_apart(spark):
+    """Two scripts of 3000 letters each that share none, among labels in Latin letters, with one long labelled row."""
+    rng = random.Random(6)
+    letters = {"xx": range(0x4E00, 0x4E00 + 3000), "yy": range(0xAC00, 0xAC00 + 3000), "zz": range(97, 123), "zy": range(97, 110)}
+    text = lambda lang, n: "".join(chr(rng.choice(letters[lang])) for _ in range(n))
+    rows = [(k, text(lang, rng.randint(20, 900)), lang, "s", 0) for k, lang in enumerate(list(letters) * 30)]
+    rows += [(500, text("xx", 200_000), "xx", "s", 0)]
+    docs = spark.createDataFrame(rows, DOCS)
+    samples = language.labelled_sample(docs, F.col("doc_id") % 4 != 9)
+    assert all(len(sample) < 30_000 for sample in samples.values())
+    got = {r["doc_id"]: r["lang_pred"] for r in language.predict(docs, language.fit(samples)).collect()}
+    assert all(got[k] == lang for k, _, lang, *_ in rows if lang in ("xx", "yy"))
+
+
+def test_samples_stay_bounded_with_many_languages(spark):
+    rows = [(k, f"text {k}", f"l{k % 50}", "s", 0) for k in range(500)] + [(900 + k, "rare", f"stray {k}", "s", 0) for k in range(30)]
+    samples = language.labelled_sample(spark.createDataFrame(rows, DOCS), F.lit(True), total=100)
+    assert len(samples) == 80 and all(sample.count("text") == 1 for lang, sample in samples.items() if lang[0] == "l")
+    assert set(language.labelled_sample(spark.createDataFrame(rows, DOCS), F.lit(True), total=50)) == {f"l{k}" for k in range(50)}
+
+
 def test_phrases_are_longest_matches():
     rng = random.Random(4)
     sample = "".join(rng.choice("abc ") for _ in range(300))
@@ -300,7 +321,7 @@ def test_phrases_are_longest_matches():
         for lane in (text[k : k + language.LANE] for k in range(0, len(text), language.LANE)):
             while lane:
                 size = max((k for k in range(1, len(lane) + 1) if lane[:k] in known), default=1)
-                lane, needed = lane[size:], needed + 1
+                lane, needed = lane[size:], needed + (1 if lane[0] in known else 2)
         assert language.phrases(model, [spelled])[0, 0] == needed
 
 
