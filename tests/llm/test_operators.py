@@ -433,3 +433,18 @@ def test_repeated_passages(spark):
     assert spans[5] == spans[8] == [shared.lower()] and shared.lower() in spans[20][0]
     clean = {r["doc_id"]: r["text"] for r in repeats.without_passages(docs, found).collect()}
     assert clean[8] == texts[8].replace(shared, "") and clean[3] == texts[3] and clean[30] is None and clean[32].strip() == ""
+
+
+@pytest.mark.parametrize("text", [" " * 1_200_000, "a" + "\n" * 1_200_000 + "b"])
+def test_runs_of_blanks_have_the_tokens_of_the_library(text):
+    library = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    assert list(packing.encoder(TOKENIZERS)(text)) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_number_parts_of_any_length_are_judged():
+    """Addresses and phone numbers here are made up for the test."""
+    assert personal_data.pattern_spans("build 1.2.3." + "0" * 5000) == [("ip", 6, 5012)]
+    assert personal_data.pattern_spans("build 1.2.3." + "9" * 5000) == []
+    score = personal_data.scorer(personal_data.trained())
+    for text in ("tel. 0171 234 56 78", "appelez le 06 12 34 56 78 demain"):
+        assert [s[0] for s in personal_data.personal_spans(text, score)[1]] == ["phone"]
