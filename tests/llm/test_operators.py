@@ -8,6 +8,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ OPERATORS = {
     "packing": lambda d: packing.pack(packing.token_pieces(d, TOKENIZERS)),
     "mixing": lambda d: mixing.mix_sources(d, F.struct("doc_id"), mixing.plainness()),
     "quality": line_quality.line_quality,
-    "search": lambda d: hamming_search.nearest(*[d.select(F.col("doc_id").alias("id"), F.col("n_chars").alias("code"))] * 2, 3),
+    "search": lambda d: hamming_search.nearest(*[d.select(F.col("doc_id").alias("id"), F.array("n_chars", "doc_id").alias("vector"))] * 2, 3),
     "tokens": lambda d: token_counts.count_tokens(d, f"{TOKENIZERS}/word_bpe_49k.json"),
     "language": lambda d: language.predict(d, language.fit(language.labelled_sample(d, F.lit(True)))),
     "simhash": simhash.near_duplicates,
@@ -66,7 +67,7 @@ def test_empty_table_and_null_rows(spark, name):
     assert OPERATORS[name](empty).count() == 0
     nulls = spark.createDataFrame([(None,) * 5, (None,) * 5, (1, None, None, None, None), (2, "Some text.", None, None, 10), (2, "Some text.", None, None, 10)], DOCS)
     n = OPERATORS[name](nulls).count()
-    assert n == {"repeats": 0, "search": 0}.get(name, 5)
+    assert n == {"repeats": 0, "search": 2}.get(name, 5)
 
 
 def test_token_pieces_and_packing(docs, rows):
@@ -254,23 +255,49 @@ def test_connected_long_chain(spark):
     assert got == {k: 0 for k in range(1, 61)} | {101: 100, 102: 100}
 
 
-def test_nearest_codes(spark):
-    rng = random.Random(9)
-    centre = [rng.getrandbits(63) for _ in range(6)]
-    codes = [(k, rng.choice(centre) ^ sum(1 << b for b in rng.sample(range(63), rng.choice((0, 0, 2, 9))))) for k in range(400)] + [(900, None)]
-    frame = spark.createDataFrame(codes, "id long, code long")
+def test_every_code_within_a_distance_is_found():
+    rng = np.random.default_rng(9)
+    centres = rng.integers(0, 2**64, (6, 4), dtype=np.uint64)
+    codes = centres[rng.integers(0, 6, 400)]
+    for code in codes[50:]:
+        for bit in rng.integers(0, 256, rng.choice((0, 2, 9, 60))):
+            code[bit // 64] ^= np.uint64(1) << np.uint64(bit % 64)
+    index = hamming_search.CodeIndex(codes)
+    for code in codes[::20]:
+        apart = np.bitwise_count(codes ^ code).sum(axis=1)
+        for k in (1, 7, 90, 400):
+            kth = lambda at, distances: np.sort(distances)[k - 1] if len(at) >= k else np.inf
+            at, distances = index.within(code, kth)
+            assert at.tolist() == np.flatnonzero(apart <= np.sort(apart)[k - 1]).tolist()
+            assert distances.tolist() == apart[at].tolist()
+
+
+@pytest.mark.parametrize("block", [hamming_search.BLOCK, 300])
+def test_nearest_vectors(spark, block):
+    """Vectors of 100 elements whose differences lie in the last ones, a third of them copies of one vector."""
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([np.ones((1500, 30)), rng.normal(size=(1500, 70))], axis=1)
+    vectors[::3] = vectors[0]
+    odd = [(None, [1.0] * 100), (5000, None), (5001, []), (5002, [1.0, None]), (5003, [float("nan"), 2.0]), (5004, [0.0] * 100), (0, [9.0] * 100)]
+    frame = spark.createDataFrame([*enumerate(vectors.tolist()), *odd], "id long, vector array<double>").repartition(3)
     got = defaultdict(list)
-    for r in hamming_search.nearest(frame, frame.where("id % 20 = 0"), 7).orderBy("query_id", "rank").collect():
-        got[r["query_id"]].append((r["distance"], r["neighbour_id"]))
-    known = dict(codes[:-1])
-    for q in range(0, 400, 20):
-        assert got.pop(q) == sorted(((known[q] ^ c).bit_count(), i) for i, c in known.items() if i != q)[:7]
-    assert not got
-
-
-def test_sign_codes(spark):
-    frame = spark.createDataFrame([([0.5, -1.0, 2.0, 0.0],), ([],), (None,), ([1.0] * 64,)], "v array<float>")
-    assert [r[0] for r in frame.select(hamming_search.sign_code("v")).collect()] == [5, None, None, -1]
+    for r in hamming_search.nearest(frame, frame.where("id % 50 = 0 or id > 5000"), 10, block=block).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append((r["neighbour_id"], r["similarity"]))
+    assert [i for i, _ in got.pop(5002)] == [5003] and got.pop(5003) == [(5002, 0.0)]
+    assert got.pop(5004) == [(i, 0.0) for i in range(10)] and 5001 not in got
+    assert got.pop(5000, None) is None
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert sorted(got) == list(range(0, 1500, 50))
+    hits = 0
+    for q, found in got.items():
+        cosines = unit @ unit[q]
+        cosines[q] = -2
+        best = sorted(range(1500), key=lambda i: (-round(cosines[i], 6), i))[:10]
+        assert len(found) == 10 and all(abs(cosines[i] - s) < 1e-5 for i, s in found)
+        if q % 3 == 0:
+            assert [i for i, _ in found] == best
+        hits += len({i for i, _ in found} & set(best))
+    assert hits >= 0.9 * 10 * len(got)
 
 
 def test_languages_told_apart(spark):

@@ -40,10 +40,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest vectors, by the signs of their elements, to every vector whose id is divisible by 100."""
-    codes = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
-        F.col("vec_id").alias("id"), hamming_search.sign_code("embedding").alias("code"))
-    return hamming_search.nearest(codes, codes.where("id % 100 = 0"), NEIGHBOURS)
+    """The nearest vectors to every vector whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return hamming_search.nearest(vectors, vectors.where("id % 100 = 0"), NEIGHBOURS)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
