@@ -199,6 +199,29 @@ def test_lines_that_fail(line):
     assert not line_quality.bad_line(good, len(good.split()))
 
 
+@pytest.mark.parametrize("line", ["A catalog in three languages lies on the table.", "She had to sign up for the army in 1914.",
+                                  "The dialog in the play is short."])
+def test_sentences_with_words_of_menus_stay(line):
+    assert not line_quality.bad_line(line, len(line.split()))
+
+
+def test_lines_that_documents_share_are_lost(spark):
+    """Made-up documents with a common notice, and 40 near copies of one text, whose lines are no boilerplate."""
+    rng = random.Random(8)
+    sentence = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)) + "."
+    notice = "Toute reproduction de ce contenu est interdite."
+    copied = [sentence(8) for _ in range(6)]
+    texts = ["\n".join([sentence(9), notice, sentence(k % 25)]) for k in range(60)]
+    texts += ["\n".join([*copied[:k % 6], sentence(8), *copied[k % 6 + 1:]]) for k in range(40)]
+    docs = spark.createDataFrame([(k, t, "fr", "s", 0) for k, t in enumerate(texts)], DOCS)
+    assert line_quality.shared_lines(docs) == {line_quality.digest(notice)}
+    got = {r["doc_id"]: (r["n_words"], r["lost_words"], r["kept"]) for r in line_quality.line_quality(docs).collect()}
+    for k, text in enumerate(texts):
+        n = len(text.split())
+        lost = 7 * (notice in text)
+        assert got[k] == (n, lost, n >= 20 and lost <= n / 2), text
+
+
 def brute_fingerprint(text):
     words = [w for w in WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))]
     if not words:
