@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickstack.functions.times import format_tick_time, to_exchange_time
 from tickstack.market import DEFAULT_MARKET, Market
-from tickstack.operators.messages import flatten_messages, payload_audit
+from tickstack.operators.messages import flatten_messages, payload_audit, tag_ticker, with_records
 from tickstack.operators.partitioning import spread
 from tickstack.plans.bars import rank_last_week
 from tickstack.plans.defaults import AS_OF
@@ -55,6 +57,39 @@ def ranking_from_topic(spark: SparkSession, data_dir: str, as_of: str = AS_OF, m
     return rank_last_week(rows, as_of, market)
 
 
+def seconds_of_day(time: Column) -> Column:
+    return F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def feed_delay_of(messages: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Per symbol and exchange date of arrival: the ``ticks`` delivered, how many of them were stamped ``ahead`` of
+    their arrival, and the median and longest delay of the others in seconds.
+
+    A tick that several messages deliver counts once, by its first arrival.  The symbol is the message's key, so
+    records without one count as well; records whose time cannot be read do not."""
+    records = (
+        with_records(messages, TICK_RECORD).transform(tag_ticker)
+        .select("ticker", to_exchange_time("timestamp", market).alias("arrival"), F.explode_outer("records").alias("record"))
+        .select("ticker", "arrival", F.col("record.id").alias("id"), format_tick_time("record.time").alias("time"))
+        .filter(F.col("time").isNotNull())
+    )
+    first = (
+        records.groupBy("ticker", F.to_date("arrival").alias("arrival_date"), "id", "time")
+        .agg(F.min("arrival").alias("arrival"))
+        .withColumn("delay", seconds_of_day(F.col("arrival")) - seconds_of_day(F.to_timestamp_ntz("time", F.lit("HH:mm:ss"))))
+    )
+    behind = F.when(F.col("delay") >= 0, F.col("delay"))
+    return first.groupBy("ticker", "arrival_date").agg(
+        F.count("*").alias("ticks"), F.count_if(F.col("delay") < 0).alias("ahead"),
+        F.percentile(behind, 0.5).alias("median_delay"), F.max(behind).alias("longest_delay"),
+    )
+
+
+def tick_feed_delay(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """How far the intraday topic lags behind trading, per symbol and day."""
+    return feed_delay_of(read_table(spark, data_dir, "tick_messages"), market)
+
+
 def run_payload_audit(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
     """Audits both topics and sets aside the messages whose payload yields no record, one
     parquet folder per topic under ``quarantine_path``; returns the audit."""
