@@ -72,7 +72,9 @@ def new_documents(stale: DataFrame) -> DataFrame:
 def index_stale_rankings(bars: DataFrame, writer: BulkIndexWriter, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Lists out-of-date documents with their old and new values, and indexes the new ones under the same
     ids, so that they replace the old ones."""
-    stale = out_of_date(compared_rankings(bars, market)).persist()
+    found = f"{run_dir(bars.sparkSession, 'stale_rankings')}/found"
+    out_of_date(compared_rankings(bars, market)).write.parquet(found)
+    stale = bars.sparkSession.read.parquet(found)
     writer.write(index_actions(new_documents(stale), market.historical_index, id_cols=list(BAR_KEY)))
     return stale.select(
         *BAR_KEY, "date_only", "week_start", F.col("old.close").alias("old_close"), F.col("new.close").alias("new_close"),

@@ -106,11 +106,13 @@ def archive_reconciliation(
         differs = differs | (a.isNull() != b.isNull()) | F.coalesce(F.abs(a - b) > 0.01, F.lit(False))
     status = (F.when(F.col("archive").isNull(), "missing").when(F.col("quote").isNull(), "extra")
               .when(differs, "changed").otherwise("same"))
-    compared = both.withColumn("status", status)
+    run = run_dir(spark, "archive_reconciliation")
+    both.withColumn("status", status).write.parquet(f"{run}/compared")  # once, for the messages and the report
+    compared = spark.read.parquet(f"{run}/compared")
 
     missing = landed.withColumn("bar_date", day).join(compared.filter("status = 'missing'"), ["ticker", "bar_date"], "left_semi")
     messages = daily_bar_messages(pack_weekly_bars(missing.drop("bar_date")), market.bar_topic)
-    write_topic(messages, topic=market.bar_topic, path=topic_path or f"{run_dir(spark, 'archive_reconciliation')}/topic")
+    write_topic(messages, topic=market.bar_topic, path=topic_path or f"{run}/topic")
     return compared.select("ticker", "bar_date", "status", "quote_close", "archive_close")
 
 

@@ -34,9 +34,12 @@ def start_archive(
     ``kafka_ts``, to the archive.  Nothing is deduplicated.  Each micro-batch is a load named after
     the stream and the batch, so a restart repeats no row and other writers can add to the same
     archive."""
+    own_id: list[str] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        name = f"{stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
-        write_archive(flatten_messages(batch, BAR_RECORD), archive_path, fmt, name)
+        if not own_id:  # the checkpoint names the stream only once it runs
+            own_id.append(stream_id(batch.sparkSession, checkpoint))
+        write_archive(flatten_messages(batch, BAR_RECORD), archive_path, fmt, f"{own_id[0]}-{batch_id}")
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
