@@ -96,3 +96,43 @@ def test_copies_of_one_trade_are_combined_before_the_shuffle(spark):
     assert "partial_min" in out._jdf.queryExecution().executedPlan().toString()
     rows = {r.id: r for r in out.collect()}
     assert len(rows) == 6 and rows["T1"].polls == 199_995 and rows["T1"].seq == 0
+
+
+def made_up_polls(spark):
+    """4,000 made-up trades: polls of 100 rows, half of them copies of one trade."""
+    i = F.col("id")
+    return spark.range(0, 4000, numPartitions=2).select(
+        i.alias("seq"), F.floor(i / 100).alias("poll_id"), F.lit("HOT").alias("ticker"), F.lit(dt.date(2024, 1, 10)).alias("trade_date"),
+        F.format_string("09:%02d:01", F.floor(i / 10) % 60).alias("time"), F.lit(25.1).alias("price"), i.alias("volume"),
+        F.lit("Buy").alias("match_type"), F.when(i % 2 == 0, F.lit("T")).otherwise(F.format_string("T%d", i)).alias("trade"),
+        F.timestamp_seconds(i).alias("fetched_at"),
+    ).withColumnRenamed("trade", "id")
+
+
+def scan_stage(df):
+    """The steps of a linear plan that run in the tasks reading the input."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange ")[2]
+
+
+def test_trades_are_not_sorted_by_whole_input_splits(spark, tmp_path):
+    from tickstack.plans import trades
+
+    made_up_polls(spark).write.parquet(f"{tmp_path}/trades.parquet")
+    for job in (trades.distinct_trades, trades.trade_bars):
+        steps = scan_stage(job(spark, str(tmp_path)))
+        assert "FileScan" in steps and "Sort" not in steps, job.__name__
+
+    distinct = {r.id: r for r in trades.distinct_trades(spark, str(tmp_path)).collect()}
+    assert len(distinct) == 2001 and (distinct["T"].seq, distinct["T"].polls) == (0, 2000)
+
+
+def test_pieces_of_one_large_group_go_to_many_tasks(spark):
+    from tickstack.operators.partitioning import deal_pieces
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dealt = deal_pieces(made_up_polls(spark).filter("id = 'T'"), ["ticker", "trade_date", "id"], piece=100)
+        per_task = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 2000 and len(per_task) > 1 and max(per_task) < 2000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickstack.functions.prices import scale_price
 from tickstack.functions.times import in_trading_session
 from tickstack.market import DEFAULT_MARKET, Market
+from tickstack.operators.partitioning import deal_pieces
 from tickstack.sources.tables import read_table
 from tickstack.workspace import run_dir
 
@@ -17,10 +18,10 @@ TRADE_KEY = ("ticker", "trade_date", "id")
 
 def distinct_trades_of(trades: DataFrame) -> DataFrame:
     """One row per (ticker, trade_date, id): the copy that landed first (lowest seq), with the
-    number of polls that carried the trade.  An aggregate with map-side combining, so a trade
-    repeated in many polls is reduced before the shuffle."""
+    number of polls that carried the trade.  An aggregate with map-side combining of dealt pieces, so
+    a trade repeated in many polls is reduced before the last shuffle, and no task sorts a whole input split."""
     first = F.min(F.struct("seq", "poll_id", "time", "price", "volume", "match_type", "fetched_at")).alias("_f")
-    grouped = trades.groupBy(*TRADE_KEY).agg(first, F.count(F.lit(1)).alias("polls"))
+    grouped = deal_pieces(trades, TRADE_KEY).groupBy(*TRADE_KEY).agg(first, F.count(F.lit(1)).alias("polls"))
     return grouped.select(
         *TRADE_KEY, F.col("_f.seq").alias("seq"), F.col("_f.poll_id").alias("poll_id"), "_f.time", "_f.price",
         "_f.volume", "_f.match_type", "_f.fetched_at", F.col("polls").cast("int").alias("polls"),
@@ -36,7 +37,8 @@ def known_trades_of(trades: DataFrame) -> DataFrame:
     """One row per (ticker, trade_date, id) with what is known of the trade: the time of its first copy,
     and the first price and the first volume that any copy has."""
     first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("seq", c)))[c].alias(c)
-    return trades.groupBy(*TRADE_KEY).agg(F.min(F.struct("seq", "time")).alias("_f"), first("price"), first("volume")).select(
+    dealt = deal_pieces(trades, TRADE_KEY)
+    return dealt.groupBy(*TRADE_KEY).agg(F.min(F.struct("seq", "time")).alias("_f"), first("price"), first("volume")).select(
         *TRADE_KEY, F.col("_f.seq").alias("seq"), F.col("_f.time").alias("time"), "price", "volume")
 
 
