@@ -115,15 +115,17 @@ def scan_stage(df):
 
 
 def test_trades_are_not_sorted_by_whole_input_splits(spark, tmp_path):
-    from tickstack.plans import trades
+    from tickstack.plans import ticks, trades
 
     made_up_polls(spark).write.parquet(f"{tmp_path}/trades.parquet")
-    for job in (trades.distinct_trades, trades.trade_bars):
+    for job in (trades.distinct_trades, trades.trade_bars, ticks.first_tick_per_minute):
         steps = scan_stage(job(spark, str(tmp_path)))
         assert "FileScan" in steps and "Sort" not in steps, job.__name__
 
     distinct = {r.id: r for r in trades.distinct_trades(spark, str(tmp_path)).collect()}
     assert len(distinct) == 2001 and (distinct["T"].seq, distinct["T"].polls) == (0, 2000)
+    firsts = ticks.first_tick_per_minute(spark, str(tmp_path)).collect()
+    assert sorted(r.seq for r in firsts) == list(range(0, 4000, 10))
 
 
 def test_pieces_of_one_large_group_go_to_many_tasks(spark):

@@ -9,6 +9,7 @@ from tickstack.functions.times import last_week_end, last_week_start, tick_event
 from tickstack.market import DEFAULT_MARKET, Market
 from tickstack.operators import ticks as tk
 from tickstack.operators.messages import flatten_messages, pack_records
+from tickstack.operators.partitioning import deal_pieces
 from tickstack.schemas import REALTIME_COLUMNS, TICK_MESSAGE_FIELDS, TICK_RECORD
 from tickstack.sinks.snapshot import latest_snapshot, write_snapshot
 from tickstack.sinks.topics import as_messages, header_value, write_topic
@@ -18,7 +19,8 @@ from tickstack.sources.tables import read_table
 def first_tick_per_minute(spark: SparkSession, data_dir: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """The first trade of each minute within each poll, with its ``total_minutes``."""
     trades = read_table(spark, data_dir, "trades")
-    return trades.transform(tk.with_session_minute, market).transform(tk.first_per_minute).select(
+    minutes = trades.transform(tk.with_session_minute, market)
+    return deal_pieces(minutes, [*tk.POLL, "total_minutes"]).transform(tk.first_per_minute).select(
         *trades.columns, "total_minutes"
     )
 
